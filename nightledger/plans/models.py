@@ -1,19 +1,20 @@
 """Intermediate and mart models: daily amenities, daily reviews, the enriched
 calendar and the listing-night fact.
 
-The standalone models (``amenities_daily``, ``reviews_daily``,
-``listing_calendar_enriched``) each produce their own relation.  The fact is
-planned as one job that shares work between them:
+All three intermediate models derive from one *night state*: for each
+distinct (listing_id, date) of the calendar, the review count and mean to
+date and the latest amenity change day, computed by a single sweep
+(``operators.temporal.sweep``):
 
 * one pre-aggregation over the union of calendar nights, review events and
   change days (one shuffle instead of three);
-* one window per listing that yields both the review mean to date and the
-  latest amenity change day (``operators.temporal.sweep``);
-* listing attributes are parsed on the listings side and joined to the
-  per-night rows while those are still partitioned by listing, so the big
-  side is not shuffled for that join;
-* amenity payloads are fetched back by (listing, change day), and the
-  calendar rows meet the per-night rows once, on (listing_id, date).
+* one window per listing, bounded by the listing's distinct days.
+
+From the state, listing attributes are parsed on the listings side and
+joined while the state is still partitioned by listing, so the big side is
+not shuffled for that join; amenity payloads are fetched back by (listing,
+change day); the calendar rows meet the per-night rows once, on
+(listing_id, date).
 """
 
 from __future__ import annotations
@@ -44,13 +45,15 @@ def project_listing_attributes(stg_listings: DataFrame) -> DataFrame:
     return stg_listings.select(*LISTING_ATTRIBUTES)
 
 
-def listing_features(stg_listings: DataFrame) -> DataFrame:
+def listing_features(stg_listings: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
     """Listing attributes with bathrooms and verification flags parsed.
 
     Parsing happens here, on the small side, once per listing row instead
-    of once per night.
+    of once per night.  ``extra_columns`` carries further staged listing
+    columns along (after the standard ones).
     """
-    attrs = project_listing_attributes(stg_listings)
+    extra = [c for c in (extra_columns or []) if c not in LISTING_ATTRIBUTES]
+    attrs = stg_listings.select(*LISTING_ATTRIBUTES, *extra)
     return attrs.select(
         "listing_id", "listing_name", "host_id", "host_name", "host_since", "neighborhood",
         "property_type", "room_type", "accommodates", "bedrooms", "beds",
@@ -58,9 +61,37 @@ def listing_features(stg_listings: DataFrame) -> DataFrame:
         text.bathroom_type("bathrooms_text").alias("bathroom_type"),
         *[c.alias(n) for n, c in text.verification_flags("host_verifications").items()],
         "number_of_reviews",
+        *extra,
+    )
+
+
+def night_state(stg_calendar: DataFrame, stg_reviews: DataFrame, stg_changes: DataFrame) -> DataFrame:
+    """One row per distinct calendar night: ``listing_id``, ``date``,
+    ``review_count``, ``avg_review_score`` (mean of all the listing's scored,
+    dated reviews on or before the night) and ``last_change_date``."""
+    spine = temporal.distinct_spine(stg_calendar, NIGHT)
+    return temporal.sweep(
+        spine, ["listing_id"], "date",
+        values=temporal.ValueEvents(stg_reviews, "review_date", "review_score"),
+        changes=temporal.ChangeEvents(stg_changes, "change_at", "amenities_json"),
+    ).withColumnsRenamed({"value_count": "review_count", "value_mean": "avg_review_score"})
+
+
+def _with_amenity_flags(rows: DataFrame, keep: list[str]) -> DataFrame:
+    return rows.select(
+        *keep, *[c.alias(n) for n, c in text.amenity_flags("amenities_json").items()]
     )
 
 
+def amenities_daily_from_state(state: DataFrame, stg_changes: DataFrame, ties: str = "all") -> DataFrame:
+    """The amenity list in force on each night of a night state, with its flags."""
+    rows = temporal.join_latest_payload(
+        state.select("listing_id", "date", "last_change_date"),
+        stg_changes, ["listing_id"], "change_at", "amenities_json", ties,
+    )
+    return _with_amenity_flags(rows, ["listing_id", "date", "amenities_json"])
+
+
 def amenities_daily(stg_calendar: DataFrame, stg_changes: DataFrame, ties: str = "all") -> DataFrame:
     """The amenity list in force on each listing-night, with its ten flags.
 
@@ -70,13 +101,12 @@ def amenities_daily(stg_calendar: DataFrame, stg_changes: DataFrame, ties: str =
     """
     spine = temporal.distinct_spine(stg_calendar, NIGHT)
     days = temporal.latest_change_day(spine, stg_changes, ["listing_id"], "date", "change_at")
-    rows = temporal.join_latest_payload(
-        days, stg_changes, ["listing_id"], "change_at", "amenities_json", ties
-    )
-    return rows.select(
-        "listing_id", "date", "amenities_json",
-        *[c.alias(n) for n, c in text.amenity_flags("amenities_json").items()],
-    )
+    return amenities_daily_from_state(days, stg_changes, ties)
+
+
+def reviews_daily_from_state(state: DataFrame) -> DataFrame:
+    """``listing_id``, ``date``, ``avg_review_score`` of a night state."""
+    return state.select("listing_id", "date", "avg_review_score")
 
 
 def reviews_daily(stg_calendar: DataFrame, stg_reviews: DataFrame) -> DataFrame:
@@ -88,36 +118,38 @@ def reviews_daily(stg_calendar: DataFrame, stg_reviews: DataFrame) -> DataFrame:
     ).select("listing_id", "date", "avg_review_score")
 
 
-def night_features(
-    stg_calendar: DataFrame,
+def night_features_from_state(
+    state: DataFrame,
     stg_listings: DataFrame,
-    stg_reviews: DataFrame,
     stg_changes: DataFrame,
     ties: str = "all",
+    extra_listing_columns: list[str] | None = None,
 ) -> DataFrame:
-    """Per distinct listing-night of a listed listing: listing features,
-    the review mean to date and the amenity flags in force (one row per
-    amenity row in force, so same-day ties repeat the night)."""
-    spine = temporal.distinct_spine(stg_calendar, NIGHT)
-    state = temporal.sweep(
-        spine, ["listing_id"], "date",
-        values=temporal.ValueEvents(stg_reviews, "review_date", "review_score"),
-        changes=temporal.ChangeEvents(stg_changes, "change_at", "amenities_json"),
-    )
-    with_listing = state.join(listing_features(stg_listings), on="listing_id", how="inner")
+    """Per distinct night of a listed listing: listing features, amenity
+    flags (one row per amenity row in force) and the review mean to date."""
+    features = listing_features(stg_listings, extra_listing_columns)
+    with_listing = state.join(features, on="listing_id", how="inner")
     rows = temporal.join_latest_payload(
         with_listing, stg_changes, ["listing_id"], "change_at", "amenities_json", ties
     )
-    return rows.select(
-        "listing_id", "date",
-        *[c for c in listing_features(stg_listings).columns if c != "listing_id"],
-        *[c.alias(n) for n, c in text.amenity_flags("amenities_json").items()],
-        F.col("value_mean").alias("avg_review_score"),
+    return _with_amenity_flags(
+        rows,
+        ["listing_id", "date", *[c for c in features.columns if c != "listing_id"], "avg_review_score"],
     )
 
 
-def _enriched_from(stg_calendar: DataFrame, features: DataFrame) -> DataFrame:
-    return stg_calendar.join(features, on=NIGHT, how="inner").select(*ENRICHED_COLUMNS)
+def enriched_from_state(
+    stg_calendar: DataFrame,
+    state: DataFrame,
+    stg_listings: DataFrame,
+    stg_changes: DataFrame,
+    ties: str = "all",
+    extra_listing_columns: list[str] | None = None,
+) -> DataFrame:
+    """The enriched calendar from a precomputed night state."""
+    extra = [c for c in (extra_listing_columns or []) if c not in ENRICHED_COLUMNS]
+    features = night_features_from_state(state, stg_listings, stg_changes, ties, extra)
+    return stg_calendar.join(features, on=NIGHT, how="inner").select(*ENRICHED_COLUMNS, *extra)
 
 
 def listing_calendar_enriched(
@@ -126,6 +158,7 @@ def listing_calendar_enriched(
     stg_reviews: DataFrame,
     stg_changes: DataFrame,
     ties: str = "all",
+    extra_listing_columns: list[str] | None = None,
 ) -> DataFrame:
     """Calendar nights with current listing attributes, parsed bathrooms,
     verification flags, the amenities in force and the review mean to date.
@@ -134,16 +167,16 @@ def listing_calendar_enriched(
     nights of unlisted ids vanish and a repeated listing repeats the night),
     per amenity row in force that night.
     """
-    return _enriched_from(
-        stg_calendar, night_features(stg_calendar, stg_listings, stg_reviews, stg_changes, ties)
-    )
+    state = night_state(stg_calendar, stg_reviews, stg_changes)
+    return enriched_from_state(stg_calendar, state, stg_listings, stg_changes, ties, extra_listing_columns)
 
 
 def fact_from_enriched(enriched: DataFrame) -> DataFrame:
-    """The fact's column order plus booked revenue."""
+    """The fact's column order plus booked revenue (extra columns go last)."""
+    extra = [c for c in enriched.columns if c not in ENRICHED_COLUMNS]
     return enriched.withColumn(
         "revenue", booked_revenue("reservation_id", "nightly_price")
-    ).select(*FACT_COLUMNS)
+    ).select(*FACT_COLUMNS, *extra)
 
 
 def listing_day_fact(
@@ -152,23 +185,12 @@ def listing_day_fact(
     stg_reviews: DataFrame,
     stg_changes: DataFrame,
     ties: str = "all",
+    extra_listing_columns: list[str] | None = None,
 ) -> DataFrame:
     """Every listing-night with listing attributes, parsed bathrooms,
     verification and amenity flags, booked revenue and the review mean to date."""
     return fact_from_enriched(
-        listing_calendar_enriched(stg_calendar, stg_listings, stg_reviews, stg_changes, ties)
+        listing_calendar_enriched(
+            stg_calendar, stg_listings, stg_reviews, stg_changes, ties, extra_listing_columns
+        )
     )
-
-
-def fact_for_nights(
-    nights_calendar: DataFrame,
-    stg_listings: DataFrame,
-    stg_reviews: DataFrame,
-    stg_changes: DataFrame,
-) -> DataFrame:
-    """Fact rows rebuilt for the given staged calendar rows only.
-
-    Reviews and changes of any date still count toward those nights, because
-    the spine, not the events, is narrowed.
-    """
-    return listing_day_fact(nights_calendar, stg_listings, stg_reviews, stg_changes)
