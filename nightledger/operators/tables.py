@@ -126,10 +126,12 @@ def upsert(
     stored_schema = T.StructType([f for f in stored.schema.fields if f.name != PARTITION])
     staging = path.rstrip("/") + ".staging"
     upd, parts = _layout(updates, partition_of, None)
+    # Joins on key names move the keys first; every write keeps the layout's order.
+    layout = [*updates.columns, *parts]
     if not _same_layout(stored_schema, updates.schema):
         synced = sync_schema(stored, updates.schema)
         kept = synced.join(upd.select(*keys).distinct(), on=keys, how="left_anti")
-        merged = kept.unionByName(upd)
+        merged = kept.unionByName(upd).select(*layout)
         _write_staged(merged, staging, parts, keys if cluster_by is None else cluster_by)
         copy = spark.read.parquet(staging)
         writer = copy.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -145,7 +147,7 @@ def upsert(
         kept = candidates.join(upd.select(*keys, PARTITION).distinct(), on=[*keys, PARTITION], how="left_anti")
     else:
         kept = stored.join(upd.select(*keys).distinct(), on=keys, how="left_anti")
-    merged = kept.unionByName(upd)
+    merged = kept.unionByName(upd).select(*layout)
     _write_staged(merged, staging, parts, cluster_by or keys)
     copy = spark.read.parquet(staging)
     writer = copy.write.mode("overwrite")

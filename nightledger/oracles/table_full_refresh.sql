@@ -1,0 +1,69 @@
+-- The stored fact after a full refresh equals the fact: one row per calendar row, listing row and amenity row in force.
+WITH cal_raw AS (
+    SELECT 0 AS src, listing_id, date, available, reservation_id, price, minimum_nights, maximum_nights FROM listing_calendar
+),
+cal AS (
+    SELECT src, listing_id, date, available AS is_available, reservation_id, price AS nightly_price,
+           minimum_nights, maximum_nights
+    FROM cal_raw
+),
+nights AS (SELECT DISTINCT listing_id, date FROM cal),
+changes AS (
+    SELECT listing_id, CAST(timezone('UTC', change_at) AS DATE) AS change_date, amenities AS amenities_json
+    FROM amenities_changelog
+),
+last_change AS (
+    SELECT n.listing_id, n.date, max(c.change_date) AS last_change_date
+    FROM nights n LEFT JOIN changes c ON c.listing_id = n.listing_id AND c.change_date <= n.date
+    GROUP BY n.listing_id, n.date
+),
+amenities AS (
+    SELECT l.listing_id, l.date, c.amenities_json,
+    lower(c.amenities_json) LIKE '%air conditioning%' AS has_air_conditioning,
+    lower(c.amenities_json) LIKE '%lockbox%' AS has_lockbox,
+    lower(c.amenities_json) LIKE '%first aid kit%' AS has_first_aid_kit,
+    lower(c.amenities_json) LIKE '%wifi%' AS has_wifi,
+    lower(c.amenities_json) LIKE '%essentials%' AS has_essentials,
+    lower(c.amenities_json) LIKE '%long term stays allowed%' AS has_long_term_stay_allowed,
+    lower(c.amenities_json) LIKE '%hot water%' AS has_hotwater,
+    lower(c.amenities_json) LIKE '%bed linens%' AS has_bed_linens,
+    lower(c.amenities_json) LIKE '%cooking basics%' AS has_cooking_basics,
+    lower(c.amenities_json) LIKE '%kitchen%' AS has_kitchen
+    FROM last_change l LEFT JOIN changes c ON c.listing_id = l.listing_id AND c.change_date = l.last_change_date
+),
+reviews AS (SELECT listing_id, review_date, review_score FROM generated_reviews WHERE id IS NOT NULL),
+review_means AS (
+    SELECT n.listing_id, n.date, avg(r.review_score) AS avg_review_score
+    FROM nights n LEFT JOIN reviews r ON r.listing_id = n.listing_id AND r.review_date <= n.date
+    GROUP BY n.listing_id, n.date
+),
+enriched AS (
+    SELECT cal.src, cal.listing_id, cal.date, cal.is_available, cal.reservation_id, cal.nightly_price,
+           cal.minimum_nights, cal.maximum_nights,
+           l.name AS listing_name, l.host_id, l.host_name, l.host_since, l.neighborhood, l.property_type,
+           l.room_type, l.accommodates, l.bedrooms, l.beds, l.host_location,
+           TRY_CAST(NULLIF(regexp_extract(l.bathrooms_text, '[0-9]+(\.[0-9]+)?'), '') AS DOUBLE) AS bathrooms,
+           CASE WHEN lower(l.bathrooms_text) LIKE '%shared%' THEN 'shared' ELSE 'private' END AS bathroom_type,
+           lower(l.host_verifications) LIKE '%email%' AS host_verified_email,
+           lower(l.host_verifications) LIKE '%phone%' AS host_verified_phone,
+           lower(l.host_verifications) LIKE '%reviews%' AS host_verified_reviews,
+           lower(l.host_verifications) LIKE '%kba%' AS host_verified_kba,
+           lower(l.host_verifications) LIKE '%government_id%' AS host_verified_government_id,
+           lower(l.host_verifications) LIKE '%identity_manual%' AS host_verified_identity_manual,
+           lower(l.host_verifications) LIKE '%work_email%' AS host_verified_identity_work_email,
+           lower(l.host_verifications) LIKE '%facebook%' AS host_verified_identity_facebook,
+           lower(l.host_verifications) LIKE '%offline_government_id%' AS host_verified_identity_offline_government_id,
+           lower(l.host_verifications) LIKE '%jumio%' AS host_verified_identity_offline_jumio,
+           a.has_air_conditioning, a.has_lockbox, a.has_first_aid_kit, a.has_essentials, a.has_wifi,
+           a.has_hotwater, a.has_kitchen, a.has_cooking_basics, a.has_bed_linens, a.has_long_term_stay_allowed,
+           l.number_of_reviews, r.avg_review_score
+    FROM cal
+    JOIN listings l ON cal.listing_id = l.id
+    LEFT JOIN amenities a ON cal.listing_id = a.listing_id AND cal.date = a.date
+    LEFT JOIN review_means r ON cal.listing_id = r.listing_id AND cal.date = r.date
+),
+fact AS (
+    SELECT src, listing_id, listing_name, date, neighborhood, host_id, host_name, host_since, property_type, room_type, bedrooms, beds, accommodates, bathrooms, bathroom_type, host_verified_email, host_verified_phone, host_verified_reviews, host_verified_kba, host_verified_government_id, host_verified_identity_manual, host_verified_identity_work_email, host_verified_identity_facebook, host_verified_identity_offline_government_id, host_verified_identity_offline_jumio, nightly_price, is_available, reservation_id, CASE WHEN reservation_id <> 'NULL' THEN nightly_price ELSE 0 END AS revenue, minimum_nights, maximum_nights, has_air_conditioning, has_lockbox, has_first_aid_kit, has_essentials, has_wifi, has_hotwater, has_kitchen, has_cooking_basics, has_bed_linens, has_long_term_stay_allowed, number_of_reviews, avg_review_score, host_location
+    FROM enriched
+)
+SELECT listing_id, listing_name, date, neighborhood, host_id, host_name, host_since, property_type, room_type, bedrooms, beds, accommodates, bathrooms, bathroom_type, host_verified_email, host_verified_phone, host_verified_reviews, host_verified_kba, host_verified_government_id, host_verified_identity_manual, host_verified_identity_work_email, host_verified_identity_facebook, host_verified_identity_offline_government_id, host_verified_identity_offline_jumio, nightly_price, is_available, reservation_id, revenue, minimum_nights, maximum_nights, has_air_conditioning, has_lockbox, has_first_aid_kit, has_essentials, has_wifi, has_hotwater, has_kitchen, has_cooking_basics, has_bed_linens, has_long_term_stay_allowed, number_of_reviews, avg_review_score FROM fact

@@ -1,0 +1,66 @@
+"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+from collections import Counter
+
+import duckdb
+import pandas as pd
+
+TABLES = ["listings", "listing_calendar", "generated_reviews", "amenities_changelog", "calendar_updates"]
+
+
+def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return float(f"{v:.10g}")
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.10g}")
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        return int(v.timestamp() * 1_000_000)
+    if isinstance(v, bool):
+        return v
+    return v
+
+
+def normalized(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def compare(df, sql: str, source_dir: str) -> str | None:
+    """None when equal as multisets of rows (floats to 10 significant digits), else a message."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duckdb_rows(sql, source_dir)
+    if s_cols != d_cols:
+        return f"columns differ: spark={s_cols} duckdb={d_cols}"
+    a, b = normalized(s_rows), normalized(d_rows)
+    if a == b:
+        return None
+    only_s = list((a - b).items())[:3]
+    only_d = list((b - a).items())[:3]
+    return (f"rows differ: spark={sum(a.values())} duckdb={sum(b.values())}; "
+            f"only spark e.g. {only_s}; only duckdb e.g. {only_d}")
