@@ -53,7 +53,8 @@ def _enriched(stg: dict[str, DataFrame]) -> DataFrame:
 
 
 def _spine(stg: dict[str, DataFrame]) -> DataFrame:
-    return temporal.distinct_spine(stg["stg_calendar"], NIGHT)
+    # Repeated nights are fine: the sweep groups the spine itself.
+    return stg["stg_calendar"].select(*NIGHT)
 
 
 def _current_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,8 +73,7 @@ def _stored_full_refresh(spark: SparkSession, source_dir: str, label: str) -> st
 def _stored_after_merge(spark: SparkSession, source_dir: str, label: str) -> str:
     path = _stored_full_refresh(spark, source_dir, label)
     raw = read_sources(spark, source_dir)
-    dups = incremental.merge_deliveries(spark, path, raw, read_source(spark, "calendar_updates", source_dir))
-    n = dups.count()
+    n = incremental.merge_deliveries(spark, path, raw, read_source(spark, "calendar_updates", source_dir))
     if n:
         log.warning("%d update keys were written by more than one update row", n)
     return path
@@ -480,14 +480,18 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     the fully refreshed stored fact."""
     raw = read_sources(spark, source_dir)
     stage = build.staging_layer(raw)
-    inter = build.intermediate_layer(stage.frames)
-    path = storage.job_dir(spark, "check_suite") + "/fct_listing_day"
-    tables.write_table(
-        models.fact_from_enriched(inter.frames["int_listing_calendar_enriched"]), path,
-        cluster_by=NIGHT, partition_of="date",
-    )
-    frames = {**stage.frames, **inter.frames, "fct_listing_day": tables.read_table(spark, path)}
-    return quality.run_checks(frames, declared.ALL_CHECKS)
+    inter = build.intermediate_layer(stage.frames, persist=True)
+    try:
+        path = storage.job_dir(spark, "check_suite") + "/fct_listing_day"
+        tables.write_table(
+            models.fact_from_enriched(inter.frames["int_listing_calendar_enriched"]), path,
+            cluster_by=NIGHT, partition_of="date",
+        )
+        frames = {**stage.frames, **inter.frames, "fct_listing_day": tables.read_table(spark, path)}
+        rows = quality.run_checks(frames, declared.ALL_CHECKS).collect()
+    finally:
+        inter.release()
+    return spark.createDataFrame(rows, quality.REPORT_SCHEMA)
 
 
 def staging_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:

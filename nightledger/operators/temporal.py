@@ -79,6 +79,9 @@ def sweep(
 ) -> DataFrame:
     """One row per distinct (by, day) of the spine with the state as of that day.
 
+    The spine may hold repeated rows: the grouping in step 1 removes them,
+    so callers need no separate ``distinct`` (which would cost a shuffle).
+
     Output columns: ``by``, ``day``, then
 
     * with ``values``: ``value_count`` (events on or before the day) and

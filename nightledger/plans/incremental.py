@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,15 +61,20 @@ def delivery_update_rows(raw: dict[str, DataFrame], updates: DataFrame) -> DataF
     return update_rows(raw, latest_deliveries(updates).select(*CALENDAR_RAW))
 
 
-def merge_deliveries(spark: SparkSession, fact_path: str, raw: dict[str, DataFrame], updates: DataFrame) -> DataFrame:
+def merge_deliveries(spark: SparkSession, fact_path: str, raw: dict[str, DataFrame], updates: DataFrame) -> int:
     """Merge the rebuilt delivered nights into the stored fact.
 
-    Returns the update keys that several update rows write (amenity ties or
-    repeated listing rows), which the merge keeps but callers should report.
+    Returns how many update keys several update rows write (amenity ties or
+    repeated listing rows); the merge keeps all those rows, and
+    ``tables.duplicate_keys`` lists the keys.  The rebuilt rows are kept
+    (memory, then disk) for the count and the merge, so they are computed once.
     """
-    rows = delivery_update_rows(raw, updates)
-    dups = tables.duplicate_keys(rows, NIGHT)
-    tables.upsert(spark, fact_path, rows, NIGHT, partition_of="date", cluster_by=NIGHT)
+    rows = delivery_update_rows(raw, updates).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dups = tables.duplicate_keys(rows, NIGHT).count()
+        tables.upsert(spark, fact_path, rows, NIGHT, partition_of="date", cluster_by=NIGHT)
+    finally:
+        rows.unpersist()
     return dups
 
 

@@ -69,7 +69,7 @@ def night_state(stg_calendar: DataFrame, stg_reviews: DataFrame, stg_changes: Da
     """One row per distinct calendar night: ``listing_id``, ``date``,
     ``review_count``, ``avg_review_score`` (mean of all the listing's scored,
     dated reviews on or before the night) and ``last_change_date``."""
-    spine = temporal.distinct_spine(stg_calendar, NIGHT)
+    spine = stg_calendar.select(*NIGHT)
     return temporal.sweep(
         spine, ["listing_id"], "date",
         values=temporal.ValueEvents(stg_reviews, "review_date", "review_score"),
@@ -99,7 +99,7 @@ def amenities_daily(stg_calendar: DataFrame, stg_changes: DataFrame, ties: str =
     change with a NULL list resets the state; with ``ties="all"`` two
     changes on one day both apply and repeat the night.
     """
-    spine = temporal.distinct_spine(stg_calendar, NIGHT)
+    spine = stg_calendar.select(*NIGHT)
     days = temporal.latest_change_day(spine, stg_changes, ["listing_id"], "date", "change_at")
     return amenities_daily_from_state(days, stg_changes, ties)
 
@@ -111,7 +111,7 @@ def reviews_daily_from_state(state: DataFrame) -> DataFrame:
 
 def reviews_daily(stg_calendar: DataFrame, stg_reviews: DataFrame) -> DataFrame:
     """The mean review score to date for each distinct listing-night."""
-    spine = temporal.distinct_spine(stg_calendar, NIGHT)
+    spine = stg_calendar.select(*NIGHT)
     return temporal.cumulative_mean(
         spine, stg_reviews, ["listing_id"], "date", "review_date", "review_score",
         count_name="review_count", mean_name="avg_review_score",

@@ -103,3 +103,14 @@ def write_sources(frames: dict, folder: str) -> str:
     for name, df in frames.items():
         df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of a DataFrame, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
