@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from nightledger import schemas, storage
 from nightledger.functions import text
-from nightledger.functions.conversions import booked_revenue, date_cutoff, utc_date
+from nightledger.functions import conversions
+from nightledger.functions.conversions import utc_date
 from nightledger.operators import quality, tables, temporal
 from nightledger.plans import analytics, build, incremental, models, staging
 from nightledger.plans import checks as declared
@@ -166,10 +167,10 @@ def timestamp_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def date_cutoff_nights(spark: SparkSession, source_dir: str) -> DataFrame:
+def date_cutoff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged calendar nights on or after 2025-04-07 minus 7 days."""
     cal = staging.stage_calendar(read_source(spark, "listing_calendar", source_dir))
-    return cal.where(F.col("date") >= date_cutoff(LOOKBACK_AS_OF, LOOKBACK_DAYS))
+    return cal.where(F.col("date") >= conversions.date_cutoff(LOOKBACK_AS_OF, LOOKBACK_DAYS))
 
 
 # ---------------------------------------------------------------- column functions
@@ -211,11 +212,11 @@ def bathroom_type(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def booked_revenue_nights(spark: SparkSession, source_dir: str) -> DataFrame:
+def booked_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each calendar night's revenue: its price when booked, else 0."""
     cal = read_source(spark, "listing_calendar", source_dir)
     return cal.select("listing_id", "date", "reservation_id", "price",
-                      booked_revenue("reservation_id", "price").alias("revenue"))
+                      conversions.booked_revenue("reservation_id", "price").alias("revenue"))
 
 
 # ---------------------------------------------------------------- aggregations, windows, joins

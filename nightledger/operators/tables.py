@@ -117,7 +117,8 @@ def upsert(
     """Keyed merge into a stored table: replace matched keys, insert new ones,
     keep the rest, delete nothing.
 
-    Keys compare by plain equality, so NULL keys never match.  Every update
+    Keys compare by plain equality, so NULL keys never match.  An empty
+    update set leaves the table as it is.  Every update
     row is written, so several update rows for one key all land (see
     ``duplicate_keys`` to report them first).  When the updates carry a
     different column layout, the table adopts it (``sync_schema``).
@@ -133,7 +134,7 @@ def upsert(
         kept = synced.join(upd.select(*keys).distinct(), on=keys, how="left_anti")
         merged = kept.unionByName(upd).select(*layout)
         _write_staged(merged, staging, parts, keys if cluster_by is None else cluster_by)
-        copy = spark.read.parquet(staging)
+        copy = spark.read.schema(merged.schema).parquet(staging)
         writer = copy.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if parts:
             writer = writer.partitionBy(*parts)
@@ -149,7 +150,7 @@ def upsert(
         kept = stored.join(upd.select(*keys).distinct(), on=keys, how="left_anti")
     merged = kept.unionByName(upd).select(*layout)
     _write_staged(merged, staging, parts, cluster_by or keys)
-    copy = spark.read.parquet(staging)
+    copy = spark.read.schema(merged.schema).parquet(staging)
     writer = copy.write.mode("overwrite")
     if parts:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
