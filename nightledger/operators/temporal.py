@@ -58,6 +58,11 @@ class ChangeEvents:
     payload: str
 
 
+def _keys_present(by: list[str]) -> Column:
+    """Events with a NULL key can never match a spine row by equality."""
+    return reduce(lambda a, b: a & b, [F.col(b).isNotNull() for b in by])
+
+
 def distinct_spine(df: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct key combinations, e.g. the (listing_id, date) nights of a calendar."""
     return df.select(*keys).distinct()
@@ -105,7 +110,7 @@ def sweep(
     if values is not None:
         v = values.frame
         parts.append(
-            v.where(F.col(values.day).isNotNull() & F.col(values.value).isNotNull()).select(
+            v.where(_keys_present(by) & F.col(values.day).isNotNull() & F.col(values.value).isNotNull()).select(
                 *keys,
                 F.col(values.day).alias("_day"),
                 F.lit(_EVENT).alias("_tag"),
@@ -121,7 +126,7 @@ def sweep(
     if changes is not None:
         c = changes.frame
         parts.append(
-            c.where(F.col(changes.at).isNotNull()).select(
+            c.where(_keys_present(by) & F.col(changes.at).isNotNull()).select(
                 *keys,
                 utc_date(changes.at).alias("_day"),
                 F.lit(_EVENT).alias("_tag"),
@@ -193,7 +198,7 @@ def join_latest_payload(
     row with NULL ``change_at`` and payload.  The join key includes the day,
     so a listing with many changes spreads over its change days.
     """
-    dated = change_days(changes, by, change_at)
+    dated = change_days(changes, by, change_at).where(_keys_present(by))
     if ties == "all":
         right = dated.select(*by, F.col("change_date").alias("last_change_date"), change_at, payload)
     elif ties == "latest":
@@ -204,7 +209,17 @@ def join_latest_payload(
         )
     else:
         raise ValueError("ties must be 'all' or 'latest'")
-    return days.join(right, on=[*by, "last_change_date"], how="left")
+    # Every non-NULL change day came from these same change rows, so it has at
+    # least one match: an inner join plus the days without a change equals a
+    # left join, and lets adaptive execution split a skewed key on either side.
+    types = dict(right.dtypes)
+    matched = days.where(F.col("last_change_date").isNotNull()).join(
+        right, on=[*by, "last_change_date"], how="inner"
+    )
+    unmatched = days.where(F.col("last_change_date").isNull()).select(
+        *days.columns, F.lit(None).cast(types[change_at]).alias(change_at), F.lit(None).cast(types[payload]).alias(payload)
+    )
+    return matched.unionByName(unmatched)
 
 
 def asof_join(

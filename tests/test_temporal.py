@@ -125,3 +125,13 @@ def test_sweep_window_is_partitioned_by_key(spark):
     plan = plan_text(temporal.latest_change_day(spine, changes, ["listing_id"], "date", "change_at"))
     window = plan.split("Window\nInput", 1)[1].split("\n\n", 1)[0]
     assert "Arguments:" in window and "listing_id" in window.split("Arguments:", 1)[1]
+
+
+def test_null_keys_never_match(spark):
+    spine = spark.createDataFrame([(None, d("2024-03-05")), (1, d("2024-03-05"))], "listing_id long, date date")
+    events = spark.createDataFrame([(None, d("2024-03-01"), 5), (1, d("2024-03-01"), 3)], "listing_id long, day date, v long")
+    got = {r.listing_id: (r.c, r.m) for r in temporal.cumulative_mean(spine, events, ["listing_id"], "date", "day", "v", "c", "m").collect()}
+    assert got == {None: (0, None), 1: (1, 3.0)}
+    changes = spark.createDataFrame([(None, ts("2024-03-01 10:00:00"), "X")], "listing_id long, change_at timestamp, amenities_json string")
+    rows = temporal.asof_join(spine, changes, ["listing_id"], "date", "change_at", "amenities_json").collect()
+    assert sorted((r.listing_id is None, r.amenities_json) for r in rows) == [(False, None), (True, None)]
