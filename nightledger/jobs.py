@@ -574,6 +574,13 @@ def approx_top_reviewed_listings(spark: SparkSession, source_dir: str) -> DataFr
     return analytics.top_reviewed_listings(staging.stage_reviews(read_source(spark, "generated_reviews", source_dir)))
 
 
+def calendar_change_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each delivered night version changed: booked, freed, rebooked, repriced or new."""
+    return analytics.calendar_change_events(
+        read_source(spark, "listing_calendar", source_dir), read_source(spark, "calendar_updates", source_dir)
+    )
+
+
 # ---------------------------------------------------------------- streams
 
 def calendar_updates_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

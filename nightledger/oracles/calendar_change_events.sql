@@ -1,0 +1,35 @@
+-- What each delivered night version changed against the version before it.
+WITH scraped AS (
+    SELECT listing_id, date, CAST(NULL AS TIMESTAMPTZ) AS loaded_at, reservation_id, price, 0 AS ord
+    FROM (
+        SELECT listing_id, date, reservation_id, price,
+               row_number() OVER (PARTITION BY listing_id, date
+                                  ORDER BY reservation_id DESC NULLS LAST, price DESC NULLS LAST) AS rn
+        FROM listing_calendar
+    ) WHERE rn = 1
+),
+versions AS (
+    SELECT * FROM scraped
+    UNION ALL
+    SELECT listing_id, date, loaded_at, reservation_id, price, 1 AS ord FROM calendar_updates
+),
+steps AS (
+    SELECT listing_id, date, loaded_at, ord, price, reservation_id,
+           coalesce(reservation_id <> 'NULL', false) AS is_booked,
+           lag(ord) OVER w IS NOT NULL AS has_prev,
+           lag(price) OVER w AS prev_price,
+           lag(reservation_id) OVER w AS prev_rid,
+           lag(coalesce(reservation_id <> 'NULL', false)) OVER w AS prev_booked
+    FROM versions
+    WINDOW w AS (PARTITION BY listing_id, date ORDER BY ord, loaded_at)
+)
+SELECT listing_id, date, loaded_at,
+       CASE WHEN has_prev THEN prev_price END AS previous_price, price,
+       CASE WHEN has_prev THEN prev_booked END AS was_booked, is_booked,
+       CASE WHEN NOT has_prev THEN 'new_night'
+            WHEN NOT prev_booked AND is_booked THEN 'booked'
+            WHEN prev_booked AND NOT is_booked THEN 'freed'
+            WHEN prev_booked AND is_booked AND prev_rid IS DISTINCT FROM reservation_id THEN 'rebooked'
+            WHEN prev_price IS DISTINCT FROM price THEN 'repriced'
+            ELSE 'unchanged' END AS change
+FROM steps WHERE ord = 1

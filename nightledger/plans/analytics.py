@@ -223,3 +223,51 @@ def top_reviewed_listings(stg_reviews: DataFrame, k: int = 100) -> DataFrame:
     # At most k rows reach this window, so one partition is enough.
     w = Window.orderBy(F.col("review_rows").desc(), F.col("listing_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "listing_id", "review_rows")
+
+
+def calendar_change_events(calendar: DataFrame, updates: DataFrame) -> DataFrame:
+    """What each delivered version of a night changed against the version before it.
+
+    The version before a delivery is the previous delivery of the same night
+    or, for the first one, the scraped calendar row (the greatest, when the
+    scrape holds several different rows for the night).  ``change`` is
+    ``new_night`` (no earlier version), ``booked``, ``freed``, ``rebooked``
+    (another reservation code), ``repriced`` or ``unchanged``; a booking
+    follows the revenue rule (non-NULL and not the text ``NULL``).
+
+    The window runs per night over its versions, so it is bounded by the
+    number of deliveries, however many nights a listing has.
+    """
+    night = ["listing_id", "date"]
+    scraped = calendar.groupBy(*night).agg(
+        F.max(F.struct("reservation_id", "price")).alias("_v")
+    ).select(*night, F.lit(None).cast("timestamp").alias("loaded_at"),
+             F.col("_v.reservation_id").alias("reservation_id"), F.col("_v.price").alias("price"),
+             F.lit(0).alias("_order"))
+    delivered = updates.select(*night, "loaded_at", "reservation_id", "price", F.lit(1).alias("_order"))
+    versions = scraped.unionByName(delivered)
+    w = Window.partitionBy(*night).orderBy("_order", "loaded_at")
+    booked = is_booked("reservation_id")
+    prev_rid = F.lag("reservation_id").over(w)
+    prev_price = F.lag("price").over(w)
+    prev_booked = F.lag(booked).over(w)
+    has_prev = F.lag("_order").over(w).isNotNull()
+    steps = versions.select(
+        *night, "loaded_at", "_order",
+        F.when(has_prev, prev_price).alias("previous_price"), "price",
+        F.when(has_prev, prev_booked).alias("was_booked"), booked.alias("is_booked"),
+        F.when(has_prev, prev_rid).alias("previous_reservation_id"), "reservation_id",
+        has_prev.alias("_has_prev"),
+    )
+    change = (
+        F.when(~F.col("_has_prev"), F.lit("new_night"))
+        .when(~F.col("was_booked") & F.col("is_booked"), F.lit("booked"))
+        .when(F.col("was_booked") & ~F.col("is_booked"), F.lit("freed"))
+        .when(F.col("was_booked") & F.col("is_booked")
+              & ~F.col("previous_reservation_id").eqNullSafe(F.col("reservation_id")), F.lit("rebooked"))
+        .when(~F.col("previous_price").eqNullSafe(F.col("price")), F.lit("repriced"))
+        .otherwise(F.lit("unchanged"))
+    )
+    return steps.where(F.col("_order") == 1).select(
+        *night, "loaded_at", "previous_price", "price", "was_booked", "is_booked", change.alias("change")
+    )
