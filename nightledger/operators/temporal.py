@@ -188,6 +188,7 @@ def join_latest_payload(
     change_at: str,
     payload: str,
     ties: str = "all",
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Attach the change rows recorded on each row's ``last_change_date``.
 
@@ -195,17 +196,25 @@ def join_latest_payload(
     day (or a repeated row) repeat the spine row.  ``ties="latest"`` keeps
     one: the greatest instant, equal instants broken by the greater payload
     with a non-NULL payload beating NULL.  A row with no change day gets one
-    row with NULL ``change_at`` and payload.  The join key includes the day,
-    so a listing with many changes spreads over its change days.
+    row with NULL change columns.  The join key includes the day, so a
+    listing with many changes spreads over its change days.
+
+    ``carry`` names the change columns to fetch (default: the payload).
+    Columns derived from the payload are best computed on the change rows
+    and carried, since there are far fewer change rows than spine rows.
     """
+    carry = list(carry) if carry is not None else [payload]
     dated = change_days(changes, by, change_at).where(_keys_present(by))
     if ties == "all":
-        right = dated.select(*by, F.col("change_date").alias("last_change_date"), change_at, payload)
+        right = dated.select(*by, F.col("change_date").alias("last_change_date"), change_at, *carry)
     elif ties == "latest":
+        rest = [c for c in carry if c != payload]
+        best = F.max(F.struct(F.col(change_at).alias("_a"), F.col(payload).alias("_p"), *[F.col(c) for c in rest]))
         right = (
             dated.groupBy(*by, F.col("change_date").alias("last_change_date"))
-            .agg(F.max(F.struct(F.col(change_at).alias("a"), F.col(payload).alias("p"))).alias("_m"))
-            .select(*by, "last_change_date", F.col("_m.a").alias(change_at), F.col("_m.p").alias(payload))
+            .agg(best.alias("_m"))
+            .select(*by, "last_change_date", F.col("_m._a").alias(change_at),
+                    *[F.col("_m._p" if c == payload else f"_m.{c}").alias(c) for c in carry])
         )
     else:
         raise ValueError("ties must be 'all' or 'latest'")
@@ -217,7 +226,7 @@ def join_latest_payload(
         right, on=[*by, "last_change_date"], how="inner"
     )
     unmatched = days.where(F.col("last_change_date").isNull()).select(
-        *days.columns, F.lit(None).cast(types[change_at]).alias(change_at), F.lit(None).cast(types[payload]).alias(payload)
+        *days.columns, *[F.lit(None).cast(types[c]).alias(c) for c in [change_at, *carry]]
     )
     return matched.unionByName(unmatched)
 

@@ -77,9 +77,11 @@ def night_state(stg_calendar: DataFrame, stg_reviews: DataFrame, stg_changes: Da
     ).withColumnsRenamed({"value_count": "review_count", "value_mean": "avg_review_score"})
 
 
-def _with_amenity_flags(rows: DataFrame, keep: list[str]) -> DataFrame:
-    return rows.select(
-        *keep, *[c.alias(n) for n, c in text.amenity_flags("amenities_json").items()]
+def changes_with_flags(stg_changes: DataFrame) -> DataFrame:
+    """Change rows with their ten amenity flags, parsed once per change row."""
+    return stg_changes.select(
+        "listing_id", "change_at", "amenities_json",
+        *[c.alias(n) for n, c in text.amenity_flags("amenities_json").items()],
     )
 
 
@@ -87,9 +89,10 @@ def amenities_daily_from_state(state: DataFrame, stg_changes: DataFrame, ties: s
     """The amenity list in force on each night of a night state, with its flags."""
     rows = temporal.join_latest_payload(
         state.select("listing_id", "date", "last_change_date"),
-        stg_changes, ["listing_id"], "change_at", "amenities_json", ties,
+        changes_with_flags(stg_changes), ["listing_id"], "change_at", "amenities_json", ties,
+        carry=["amenities_json", *AMENITY_FLAG_NAMES],
     )
-    return _with_amenity_flags(rows, ["listing_id", "date", "amenities_json"])
+    return rows.select("listing_id", "date", "amenities_json", *AMENITY_FLAG_NAMES)
 
 
 def amenities_daily(stg_calendar: DataFrame, stg_changes: DataFrame, ties: str = "all") -> DataFrame:
@@ -129,12 +132,14 @@ def night_features_from_state(
     flags (one row per amenity row in force) and the review mean to date."""
     features = listing_features(stg_listings, extra_listing_columns)
     with_listing = state.join(features, on="listing_id", how="inner")
+    # Only the flags travel with the nights; the list text itself is not needed here.
     rows = temporal.join_latest_payload(
-        with_listing, stg_changes, ["listing_id"], "change_at", "amenities_json", ties
+        with_listing, changes_with_flags(stg_changes), ["listing_id"], "change_at", "amenities_json", ties,
+        carry=AMENITY_FLAG_NAMES,
     )
-    return _with_amenity_flags(
-        rows,
-        ["listing_id", "date", *[c for c in features.columns if c != "listing_id"], "avg_review_score"],
+    return rows.select(
+        "listing_id", "date", *[c for c in features.columns if c != "listing_id"],
+        *AMENITY_FLAG_NAMES, "avg_review_score",
     )
 
 
