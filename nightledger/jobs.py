@@ -539,6 +539,11 @@ def host_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.host_revenue_summary(listing_day_fact(spark, source_dir))
 
 
+def host_portfolio_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings offered, nights booked and revenue per host and night."""
+    return analytics.host_portfolio_daily(listing_day_fact(spark, source_dir))
+
+
 def amenity_flag_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nights and revenue by each amenity flag's value."""
     return analytics.amenity_flag_revenue_summary(listing_day_fact(spark, source_dir))

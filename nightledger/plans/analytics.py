@@ -94,6 +94,20 @@ def host_revenue_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def host_portfolio_daily(fact: DataFrame) -> DataFrame:
+    """Per host and night: listings offered, nights booked and revenue.
+
+    A property manager with many listings is one group key per night, so
+    the map-side partial aggregation reduces it before the shuffle.
+    """
+    return fact.groupBy("host_id", "date").agg(
+        F.count_distinct("listing_id").alias("listings"),
+        F.count(F.lit(1)).alias("nights"),
+        _booked_count().alias("booked_nights"),
+        _revenue_sum().alias("revenue"),
+    )
+
+
 def amenity_flag_revenue_summary(fact: DataFrame) -> DataFrame:
     """Nights and revenue per amenity flag and flag value (true, false or NULL).
 
