@@ -8,6 +8,7 @@ to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,8 +17,10 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises ``RuntimeError`` when the session names none, because a folder
-    local to the driver would not be visible to executors on a cluster.
+    A session in local mode that names none gets a new temporary folder,
+    which all its executors (threads of one process) can see.  On a cluster
+    a missing setting raises ``RuntimeError``: a folder local to one machine
+    would not be visible to the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -25,6 +28,9 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="nightledger-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
