@@ -559,7 +559,7 @@ def amenity_validity_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
 def listing_review_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stated review counts and ratings against the review events."""
     return analytics.listing_review_reconciliation(
-        staging.stage_listings(read_source(spark, "listings", source_dir)),
+        read_source(spark, "listings", source_dir),
         staging.stage_reviews(read_source(spark, "generated_reviews", source_dir)),
     )
 

@@ -156,15 +156,20 @@ def amenity_validity_ranges(changes: DataFrame) -> DataFrame:
     )
 
 
-def listing_review_reconciliation(stg_listings: DataFrame, stg_reviews: DataFrame) -> DataFrame:
-    """Stated review count and rating of each listing row against the review events."""
+def listing_review_reconciliation(listings: DataFrame, stg_reviews: DataFrame) -> DataFrame:
+    """Stated review count and rating of each raw listing row against the review events.
+
+    The stated rating is the raw value as delivered; counts are combined per
+    listing on the map side, so a heavily reviewed listing costs one row per
+    map task before the join.
+    """
     counted = stg_reviews.groupBy("listing_id").agg(
         F.count(F.lit(1)).alias("counted_reviews"), F.avg("review_score").alias("mean_score")
     )
     return (
-        stg_listings.select(
-            "listing_id", F.col("number_of_reviews").alias("stated_reviews"),
-            F.col("review_score_rating").cast("double").alias("stated_rating"),
+        listings.select(
+            F.col("id").alias("listing_id"), F.col("number_of_reviews").alias("stated_reviews"),
+            F.col("review_scores_rating").alias("stated_rating"),
         )
         .join(counted, on="listing_id", how="left")
         .select(

@@ -28,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and _local_master(spark):
         root = tempfile.mkdtemp(prefix="nightledger-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not root:
@@ -38,6 +38,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _local_master(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def job_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/nightledger/{label}-{uuid.uuid4().hex[:12]}"

@@ -63,4 +63,8 @@ def test_fact_plan_has_no_python_or_pairwise_operators(spark, data_dir):
     for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
     assert "PushedFilters" in plan
-    assert "Window" in plan
+    windows = [block for block in plan.split("\n\n") if block.split("\n", 1)[0].endswith(") Window")]
+    assert windows
+    for block in windows:
+        args = block.split("Arguments:", 1)[1]
+        assert "], [], [" not in args, "a window without partition keys runs in one task"

@@ -138,3 +138,11 @@ def test_latest_versions_never_lets_an_older_row_win(spark, tmp_path):
     tables.upsert_latest(spark, path, spark.createDataFrame([(1, d("2024-05-01"), 1.0, t1), (2, d("2024-06-01"), 5.0, t1)], schema), ["listing_id", "date"], "loaded_at", partition_of="date")
     got = {(r.listing_id, r.price) for r in tables.read_table(spark, path).collect()}
     assert got == {(1, 2.0), (2, 5.0)}
+
+
+def test_merge_of_a_full_rebuild_without_deleted_keys_equals_a_full_refresh(spark, tmp_path):
+    cal = [c if c[:2] != (2, d("2024-03-01")) else c[:4] + (95.0,) + c[5:] for c in GOLDEN_CALENDAR]
+    merged = _stored(spark, str(tmp_path / "merged"))
+    tables.upsert(spark, merged, _fact(spark, calendar=cal), KEYS, partition_of="date", cluster_by=KEYS)
+    refreshed = _stored(spark, str(tmp_path / "refreshed"), calendar=cal)
+    assert _rows(tables.read_table(spark, merged)) == _rows(tables.read_table(spark, refreshed))
