@@ -81,6 +81,7 @@ def sweep(
     day: str,
     values: ValueEvents | None = None,
     changes: ChangeEvents | None = None,
+    spine_keys_only: bool = False,
 ) -> DataFrame:
     """One row per distinct (by, day) of the spine with the state as of that day.
 
@@ -96,6 +97,12 @@ def sweep(
 
     All aggregation buffers are fixed-width, so both the pre-aggregation and
     the window stay on Spark's hash-based, code-generated paths.
+
+    ``spine_keys_only`` drops, after the pre-aggregation, the event rows of
+    keys that have no spine row.  Use it when the spine covers few keys (a
+    rebuild of some nights): the semi join shares the window's partitioning
+    by key, so it adds no shuffle of the events, and the window then runs
+    only for the spine's keys.
     """
     keys = [F.col(b) for b in by]
     parts = [spine.select(*keys, F.col(day).alias("_day"), F.lit(_SPINE).alias("_tag"))]
@@ -141,6 +148,9 @@ def sweep(
     points = reduce(
         lambda a, b: a.unionByName(b, allowMissingColumns=True), parts
     ).groupBy(*by, "_day", "_tag").agg(*aggs)
+    if spine_keys_only:
+        keys = points.where(F.col("_tag") == _SPINE).select(*by).distinct()
+        points = points.join(keys, on=by, how="left_semi")
     return (
         points.select(*by, "_day", "_tag", *running)
         .where(F.col("_tag") == _SPINE)

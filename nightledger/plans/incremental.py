@@ -50,17 +50,11 @@ def update_rows(
     Nights of unlisted ids give no row; same-day amenity ties give several.
     """
     stg = staging.stage_all({**raw, "listing_calendar": delivered_calendar})
-    # Only the delivered listings' events can reach these nights.  A semi join
-    # on their ids prunes the other listings' reviews and changes before they
-    # are aggregated; adaptive execution broadcasts the id set only when its
-    # measured size is small, and otherwise keeps a shuffled semi join.
-    ids = stg["stg_calendar"].select("listing_id").distinct()
+    # Deliveries re-send a small share of listings: the sweep drops the other
+    # listings' events right after pre-aggregating them, before the window.
     return models.listing_day_fact(
-        stg["stg_calendar"],
-        stg["stg_listings"],
-        stg["stg_generated_reviews"].join(ids, on="listing_id", how="left_semi"),
-        stg["stg_amenities_changelog"].join(ids, on="listing_id", how="left_semi"),
-        extra_listing_columns=extra_listing_columns,
+        stg["stg_calendar"], stg["stg_listings"], stg["stg_generated_reviews"],
+        stg["stg_amenities_changelog"], extra_listing_columns=extra_listing_columns, few_listings=True,
     )
 
 

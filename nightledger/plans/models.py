@@ -65,15 +65,23 @@ def listing_features(stg_listings: DataFrame, extra_columns: list[str] | None =
     )
 
 
-def night_state(stg_calendar: DataFrame, stg_reviews: DataFrame, stg_changes: DataFrame) -> DataFrame:
+def night_state(
+    stg_calendar: DataFrame, stg_reviews: DataFrame, stg_changes: DataFrame, few_listings: bool = False
+) -> DataFrame:
     """One row per distinct calendar night: ``listing_id``, ``date``,
     ``review_count``, ``avg_review_score`` (mean of all the listing's scored,
-    dated reviews on or before the night) and ``last_change_date``."""
+    dated reviews on or before the night) and ``last_change_date``.
+
+    ``few_listings`` says the calendar covers a small part of the listings
+    (a rebuild of delivered nights), so events of other listings are dropped
+    right after their pre-aggregation.
+    """
     spine = stg_calendar.select(*NIGHT)
     return temporal.sweep(
         spine, ["listing_id"], "date",
         values=temporal.ValueEvents(stg_reviews, "review_date", "review_score"),
         changes=temporal.ChangeEvents(stg_changes, "change_at", "amenities_json"),
+        spine_keys_only=few_listings,
     ).withColumnsRenamed({"value_count": "review_count", "value_mean": "avg_review_score"})
 
 
@@ -164,6 +172,7 @@ def listing_calendar_enriched(
     stg_changes: DataFrame,
     ties: str = "all",
     extra_listing_columns: list[str] | None = None,
+    few_listings: bool = False,
 ) -> DataFrame:
     """Calendar nights with current listing attributes, parsed bathrooms,
     verification flags, the amenities in force and the review mean to date.
@@ -172,7 +181,7 @@ def listing_calendar_enriched(
     nights of unlisted ids vanish and a repeated listing repeats the night),
     per amenity row in force that night.
     """
-    state = night_state(stg_calendar, stg_reviews, stg_changes)
+    state = night_state(stg_calendar, stg_reviews, stg_changes, few_listings)
     return enriched_from_state(stg_calendar, state, stg_listings, stg_changes, ties, extra_listing_columns)
 
 
@@ -191,11 +200,12 @@ def listing_day_fact(
     stg_changes: DataFrame,
     ties: str = "all",
     extra_listing_columns: list[str] | None = None,
+    few_listings: bool = False,
 ) -> DataFrame:
     """Every listing-night with listing attributes, parsed bathrooms,
     verification and amenity flags, booked revenue and the review mean to date."""
     return fact_from_enriched(
         listing_calendar_enriched(
-            stg_calendar, stg_listings, stg_reviews, stg_changes, ties, extra_listing_columns
+            stg_calendar, stg_listings, stg_reviews, stg_changes, ties, extra_listing_columns, few_listings
         )
     )

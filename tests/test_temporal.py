@@ -135,3 +135,17 @@ def test_null_keys_never_match(spark):
     changes = spark.createDataFrame([(None, ts("2024-03-01 10:00:00"), "X")], "listing_id long, change_at timestamp, amenities_json string")
     rows = temporal.asof_join(spine, changes, ["listing_id"], "date", "change_at", "amenities_json").collect()
     assert sorted((r.listing_id is None, r.amenities_json) for r in rows) == [(False, None), (True, None)]
+
+
+def test_spine_keys_only_gives_the_same_state(spark):
+    spine = spark.createDataFrame([(1, d("2024-01-05")), (3, d("2024-01-09"))], "listing_id long, date date")
+    events = spark.createDataFrame(
+        [(1, d("2024-01-01"), 4), (2, d("2024-01-02"), 5), (3, d("2024-01-09"), 1), (3, d("2024-01-10"), 2)],
+        "listing_id long, day date, v long",
+    )
+    changes = spark.createDataFrame([(2, ts("2024-01-01 00:00:00"), "Z"), (3, ts("2024-01-08 00:00:00"), "Y")],
+                                    "listing_id long, change_at timestamp, amenities_json string")
+    kw = dict(values=temporal.ValueEvents(events, "day", "v"), changes=temporal.ChangeEvents(changes, "change_at", "amenities_json"))
+    full = sorted(map(tuple, temporal.sweep(spine, ["listing_id"], "date", **kw).collect()))
+    narrow = sorted(map(tuple, temporal.sweep(spine, ["listing_id"], "date", spine_keys_only=True, **kw).collect()))
+    assert full == narrow == [(1, d("2024-01-05"), 1, 4.0, None), (3, d("2024-01-09"), 1, 1.0, d("2024-01-08"))]
