@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``<job>.sql`` file here computes, in plain join-and-group form over the
 raw source tables, the result of the job of the same name.  The tests run
@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every ``.sql`` file in this package."""
     out = {}
     for entry in resources.files(__name__).iterdir():

@@ -111,7 +111,7 @@ def replay_deliveries(
     a stop between a merge and its record only repeats that merge.
     Returns the deliveries applied by this call.
 
-    The driver collects only the list of delivery dates, one per day.
+    The Spark driver collects only the list of delivery dates, one per day.
     """
     done: set[dt.date] = set()
     if tables.table_exists(spark, progress_path):

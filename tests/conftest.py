@@ -43,6 +43,10 @@ def ts(s: str) -> dt.datetime:
     return dt.datetime.fromisoformat(s).replace(tzinfo=dt.timezone.utc)
 
 
+# All listings, nights, reviews and changes below are made up for the tests; the expected
+# values in the tests were worked out by hand from these rows.
+
+
 def _listing(i, host, verifications, bathrooms):
     return (i, f"Listing {i}", host, None, None, None, verifications, None, None, None,
             None, bathrooms, None, None, None, None, None, None, None, None)

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns what DuckDB computes from the same tables.
+"""Every job that has expected-result SQL returns what DuckDB computes from the same tables.
 
 The SQL states each result in the plain join-and-group form (for example,
 as-of values as range joins and aggregates), independently of the Spark
@@ -13,11 +13,11 @@ import os
 import pytest
 
 from nightledger import jobs
-from nightledger.oracles import reference_sql
+from nightledger.oracles import expected_sql
 
-from .reference_compare import compare
+from .sql_compare import compare
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 # Jobs that write and merge stored tables several times; they run on sf0.001 only.
 STORING = {
@@ -29,14 +29,14 @@ STORING = {
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql_small(spark, data_dir, name):
+def test_matches_expected_sql_small(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.001")
     msg = compare(getattr(jobs, name)(spark, folder), SQL[name], folder)
     assert msg is None, msg
 
 
 @pytest.mark.parametrize("name", sorted(set(SQL) - STORING))
-def test_matches_reference_sql_odd_rows(spark, data_dir, name):
+def test_matches_expected_sql_odd_rows(spark, data_dir, name):
     folder = os.path.join(data_dir, "odd")
     msg = compare(getattr(jobs, name)(spark, folder), SQL[name], folder)
     assert msg is None, msg
