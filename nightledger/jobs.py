@@ -503,7 +503,12 @@ def staging_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def intermediate_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the intermediate views and run the 12 intermediate checks."""
     stage = build.staging_layer(read_sources(spark, source_dir))
-    return build.intermediate_layer(stage.frames).report
+    inter = build.intermediate_layer(stage.frames, persist=True)
+    try:
+        rows = inter.report.collect()
+    finally:
+        inter.release()
+    return spark.createDataFrame(rows, quality.REPORT_SCHEMA)
 
 
 def gated_build(spark: SparkSession, source_dir: str) -> DataFrame:

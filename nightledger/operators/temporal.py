@@ -228,17 +228,9 @@ def join_latest_payload(
         )
     else:
         raise ValueError("ties must be 'all' or 'latest'")
-    # Every non-NULL change day came from these same change rows, so it has at
-    # least one match: an inner join plus the days without a change equals a
-    # left join, and lets adaptive execution split a skewed key on either side.
-    types = dict(right.dtypes)
-    matched = days.where(F.col("last_change_date").isNotNull()).join(
-        right, on=[*by, "last_change_date"], how="inner"
-    )
-    unmatched = days.where(F.col("last_change_date").isNull()).select(
-        *days.columns, *[F.lit(None).cast(types[c]).alias(c) for c in [change_at, *carry]]
-    )
-    return matched.unionByName(unmatched)
+    # One left join: its right side for a key is one listing's change rows of
+    # one day, and adaptive execution can split a large left-side partition.
+    return days.join(right, on=[*by, "last_change_date"], how="left")
 
 
 def asof_join(
