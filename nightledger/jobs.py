@@ -13,6 +13,7 @@ import datetime as dt
 import logging
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -429,18 +430,28 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
     """(listing_id, date) pairs repeated in the daily models or the enriched calendar."""
     stg = _staged(spark, source_dir)
-    state = models.night_state(stg["stg_calendar"], stg["stg_generated_reviews"], stg["stg_amenities_changelog"])
-    frames = {
-        "int_amenities_daily": models.amenities_daily_from_state(state, stg["stg_amenities_changelog"]),
-        "int_reviews_daily": models.reviews_daily_from_state(state),
-        "int_listing_calendar_enriched": models.enriched_from_state(
-            stg["stg_calendar"], state, stg["stg_listings"], stg["stg_amenities_changelog"]
-        ),
-    }
-    return _union([
-        quality.unique_combination(df, NIGHT).select(F.lit(rel).alias("relation"), "listing_id", "date", "occurrences")
-        for rel, df in frames.items()
-    ])
+    # The three relations share one night state: keep it while they are checked,
+    # store the findings, and release it.
+    state = models.night_state(
+        stg["stg_calendar"], stg["stg_generated_reviews"], stg["stg_amenities_changelog"]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    path = storage.job_dir(spark, "check_unique_combination") + "/repeated_nights"
+    try:
+        frames = {
+            "int_amenities_daily": models.amenities_daily_from_state(state, stg["stg_amenities_changelog"]),
+            "int_reviews_daily": models.reviews_daily_from_state(state),
+            "int_listing_calendar_enriched": models.enriched_from_state(
+                stg["stg_calendar"], state, stg["stg_listings"], stg["stg_amenities_changelog"]
+            ),
+        }
+        found = _union([
+            quality.unique_combination(df, NIGHT).select(F.lit(rel).alias("relation"), "listing_id", "date", "occurrences")
+            for rel, df in frames.items()
+        ])
+        tables.write_table(found, path)
+    finally:
+        state.unpersist()
+    return tables.read_table(spark, path)
 
 
 def check_expression(spark: SparkSession, source_dir: str) -> DataFrame:
