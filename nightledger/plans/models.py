@@ -20,7 +20,6 @@ change day); the calendar rows meet the per-night rows once, on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nightledger.functions import text
 from nightledger.functions.conversions import booked_revenue

@@ -9,7 +9,7 @@ from nightledger.operators import tables
 from nightledger.plans import incremental
 from nightledger.streaming import jobs as streams
 
-from .conftest import GOLDEN_CALENDAR, d, golden_frames, write_sources
+from .conftest import d, golden_frames, write_sources
 
 
 def _t(day, hour=6):
