@@ -125,3 +125,30 @@ def test_daily_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     # 03-01 closed with its two on-time reviews; the late one for that day was dropped.
     assert got[(7, d("2024-03-01"))] == 2
     assert got.get((7, d("2024-03-10"))) == 1
+
+
+def test_calendar_upsert_stream_recovers_from_a_failed_batch(spark, tmp_path, monkeypatch):
+    src = str(tmp_path / "src")
+    table, ck = str(tmp_path / "current"), str(tmp_path / "ck")
+    _land(spark, src, DELIVERIES)
+    real = tables.upsert_latest
+    calls = {"n": 0}
+
+    def fail_on_second_batch(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("made-up failure for the test")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(streams.tables, "upsert_latest", fail_on_second_batch)
+    q = streams.calendar_updates_upsert(spark, src, table, ck, max_files_per_trigger=1)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    monkeypatch.setattr(streams.tables, "upsert_latest", real)
+    streams.calendar_updates_upsert(spark, src, table, ck, max_files_per_trigger=1).awaitTermination()
+    got = {(r.listing_id, r.date): (r.price, r.loaded_at) for r in tables.read_table(spark, table).collect()}
+    assert {k: v[0] for k, v in got.items()} == {
+        (1, d("2024-03-02")): 133.0, (3, d("2024-03-02")): 61.0, (2, d("2024-03-03")): 90.0, (99, d("2024-03-02")): 1.0,
+    }
