@@ -80,14 +80,22 @@ def merge_deliveries(spark: SparkSession, fact_path: str, raw: dict[str, DataFra
     return dups
 
 
+def lookback(df: DataFrame, date_col: str, as_of: dt.date | str | None, days: int = 7) -> DataFrame:
+    """Rows dated on or after ``as_of - days`` (all later dates included).
+
+    ``as_of`` of None means today; pass a fixed date wherever results are
+    compared.  Apply it to the spine of a rebuild, never to the events.
+    """
+    return df.where(F.col(date_col) >= date_cutoff(as_of, days))
+
+
 def lookback_rows(
     raw: dict[str, DataFrame], current_calendar: DataFrame, as_of: dt.date | str, days: int
 ) -> DataFrame:
     """Fact rows rebuilt over the current calendar for nights on or after
     ``as_of - days``.  The spine is narrowed, never the events, so reviews
     and changes of any date still count toward those nights."""
-    recent = current_calendar.where(F.col("date") >= date_cutoff(as_of, days))
-    return update_rows(raw, recent)
+    return update_rows(raw, lookback(current_calendar, "date", as_of, days))
 
 
 def delivery_days(updates: DataFrame) -> DataFrame:
