@@ -149,8 +149,8 @@ def sweep(
         lambda a, b: a.unionByName(b, allowMissingColumns=True), parts
     ).groupBy(*by, "_day", "_tag").agg(*aggs)
     if spine_keys_only:
-        keys = points.where(F.col("_tag") == _SPINE).select(*by).distinct()
-        points = points.join(keys, on=by, how="left_semi")
+        spine_keys = points.where(F.col("_tag") == _SPINE).select(*by).distinct()
+        points = points.join(spine_keys, on=by, how="left_semi")
     return (
         points.select(*by, "_day", "_tag", *running)
         .where(F.col("_tag") == _SPINE)
