@@ -540,6 +540,11 @@ def reservation_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.reservation_stays(read_source(spark, "listing_calendar", source_dir))
 
 
+def stay_length_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stays and revenue per month of first night and stay length."""
+    return analytics.stay_length_distribution(read_source(spark, "listing_calendar", source_dir))
+
+
 def listing_month_occupancy_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly occupancy and revenue per listing from the fact."""
     return analytics.listing_month_occupancy_revenue(listing_day_fact(spark, source_dir))

@@ -56,6 +56,18 @@ def reservation_stays(calendar: DataFrame) -> DataFrame:
     )
 
 
+def stay_length_distribution(calendar: DataFrame) -> DataFrame:
+    """Stays and their revenue per month of the first night and stay length in nights.
+
+    Stays are those of ``reservation_stays``; a stay belongs to the month of
+    its first night.
+    """
+    stays = reservation_stays(calendar)
+    return stays.groupBy(F.trunc("first_night", "month").alias("month"), "nights").agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("revenue").alias("revenue")
+    )
+
+
 def _booked_count() -> F.Column:
     return F.count_if(is_booked("reservation_id"))
 
