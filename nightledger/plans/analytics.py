@@ -270,14 +270,17 @@ def calendar_change_events(calendar: DataFrame, updates: DataFrame) -> DataFrame
     number of deliveries, however many nights a listing has.
     """
     night = ["listing_id", "date"]
-    scraped = calendar.groupBy(*night).agg(
-        F.max(F.struct("reservation_id", "price")).alias("_v")
-    ).select(*night, F.lit(None).cast("timestamp").alias("loaded_at"),
-             F.col("_v.reservation_id").alias("reservation_id"), F.col("_v.price").alias("price"),
-             F.lit(0).alias("_order"))
+    scraped = calendar.select(
+        *night, F.lit(None).cast("timestamp").alias("loaded_at"), "reservation_id", "price", F.lit(0).alias("_order")
+    )
     delivered = updates.select(*night, "loaded_at", "reservation_id", "price", F.lit(1).alias("_order"))
     versions = scraped.unionByName(delivered)
-    w = Window.partitionBy(*night).orderBy("_order", "loaded_at")
+    # Scraped rows sort first, the greatest (reservation, price) last, so the
+    # first delivery's previous row is the greatest scraped one; one shuffle
+    # by night feeds the window, with no aggregate before it.
+    w = Window.partitionBy(*night).orderBy(
+        "_order", "loaded_at", F.col("reservation_id").asc_nulls_first(), F.col("price").asc_nulls_first()
+    )
     booked = is_booked("reservation_id")
     prev_rid = F.lag("reservation_id").over(w)
     prev_price = F.lag("price").over(w)
