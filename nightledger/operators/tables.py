@@ -126,6 +126,9 @@ def upsert(
     stored = spark.read.parquet(path)
     stored_schema = T.StructType([f for f in stored.schema.fields if f.name != PARTITION])
     staging = path.rstrip("/") + ".staging"
+    # Follow the stored layout: a table written without month partitions stays so.
+    if PARTITION not in stored.columns:
+        partition_of = None
     upd, parts = _layout(updates, partition_of, None)
     # Joins on key names move the keys first; every write keeps the layout's order.
     layout = [*updates.columns, *parts]

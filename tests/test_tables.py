@@ -146,3 +146,13 @@ def test_merge_of_a_full_rebuild_without_deleted_keys_equals_a_full_refresh(spar
     tables.upsert(spark, merged, _fact(spark, calendar=cal), KEYS, partition_of="date", cluster_by=KEYS)
     refreshed = _stored(spark, str(tmp_path / "refreshed"), calendar=cal)
     assert _rows(tables.read_table(spark, merged)) == _rows(tables.read_table(spark, refreshed))
+
+
+def test_merge_follows_an_unpartitioned_stored_layout(spark, tmp_path):
+    path = str(tmp_path / "flat")
+    tables.write_table(_fact(spark), path, cluster_by=KEYS)
+    cal = [c if c[:2] != (1, d("2024-03-02")) else c[:4] + (150.0,) + c[5:] for c in GOLDEN_CALENDAR]
+    tables.upsert(spark, path, _fact(spark, calendar=cal), KEYS, partition_of="date", cluster_by=KEYS)
+    back = tables.read_table(spark, path)
+    assert back.count() == 6 and "_month" not in spark.read.parquet(path).columns
+    assert back.where("listing_id = 1 and date = date'2024-03-02'").first().revenue == 150.0
