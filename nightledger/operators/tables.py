@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION = "_month"
+BUCKET = "_bucket"
+HIDDEN = (PARTITION, BUCKET)
+BUCKETS = 64
 
 
 def month_key(day: Column | str) -> Column:
@@ -32,11 +35,22 @@ def month_key(day: Column | str) -> Column:
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
-def _layout(df: DataFrame, partition_of: str | None, cluster_by: list[str] | None) -> tuple[DataFrame, list[str]]:
+def bucket_key(col: Column | str, buckets: int = BUCKETS) -> Column:
+    """A hash bucket of a key, ``0 .. buckets - 1``: the partition value of keyed tables."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def _layout(
+    df: DataFrame, partition_of: str | None, cluster_by: list[str] | None, bucket_of: str | None = None
+) -> tuple[DataFrame, list[str]]:
     parts: list[str] = []
     if partition_of:
         df = df.withColumn(PARTITION, month_key(partition_of))
         parts = [PARTITION]
+    elif bucket_of:
+        df = df.withColumn(BUCKET, bucket_key(bucket_of))
+        parts = [BUCKET]
     if cluster_by:
         order = parts + list(cluster_by)
         df = df.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -48,16 +62,18 @@ def write_table(
     path: str,
     cluster_by: list[str] | None = None,
     partition_of: str | None = None,
+    bucket_of: str | None = None,
 ) -> None:
     """Create or fully replace a table: all earlier rows and columns go.
 
     ``cluster_by`` range-partitions and sorts the rows, so each file holds a
     sorted, non-overlapping key range.  ``partition_of`` names a date column
-    whose month partitions the table.  The overwrite is static whatever the
+    whose month partitions the table; ``bucket_of`` names a key whose hash
+    bucket partitions it instead.  The overwrite is static whatever the
     session's partition overwrite mode is, so no old partition survives.
     A rerun after a stop writes the same rows again.
     """
-    out, parts = _layout(df, partition_of, cluster_by)
+    out, parts = _layout(df, partition_of, cluster_by, bucket_of)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
         writer = writer.partitionBy(*parts)
@@ -67,7 +83,7 @@ def write_table(
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored table without its hidden partition column, in its stored column order."""
     df = spark.read.parquet(path)
-    return df.drop(PARTITION) if PARTITION in df.columns else df
+    return df.drop(*[c for c in HIDDEN if c in df.columns])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -88,8 +104,7 @@ def sync_schema(stored: DataFrame, schema: T.StructType) -> DataFrame:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    if PARTITION in stored.columns:
-        cols.append(F.col(PARTITION))
+    cols += [F.col(c) for c in HIDDEN if c in stored.columns]
     return stored.select(*cols)
 
 
@@ -113,6 +128,7 @@ def upsert(
     keys: list[str],
     partition_of: str | None = None,
     cluster_by: list[str] | None = None,
+    bucket_of: str | None = None,
 ) -> None:
     """Keyed merge into a stored table: replace matched keys, insert new ones,
     keep the rest, delete nothing.
@@ -124,12 +140,14 @@ def upsert(
     different column layout, the table adopts it (``sync_schema``).
     """
     stored = spark.read.parquet(path)
-    stored_schema = T.StructType([f for f in stored.schema.fields if f.name != PARTITION])
+    stored_schema = T.StructType([f for f in stored.schema.fields if f.name not in HIDDEN])
     staging = path.rstrip("/") + ".staging"
-    # Follow the stored layout: a table written without month partitions stays so.
+    # Follow the stored layout: a table written without month or bucket partitions stays so.
     if PARTITION not in stored.columns:
         partition_of = None
-    upd, parts = _layout(updates, partition_of, None)
+    if BUCKET not in stored.columns:
+        bucket_of = None
+    upd, parts = _layout(updates, partition_of, None, bucket_of)
     # Joins on key names move the keys first; every write keeps the layout's order.
     layout = [*updates.columns, *parts]
     if not _same_layout(stored_schema, updates.schema):
@@ -144,11 +162,13 @@ def upsert(
         writer.parquet(path)
         return
     if parts:
-        # The touched months: at most one row per month of the key's date
-        # range, so broadcasting them is bounded by the calendar, not the data.
-        touched = F.broadcast(upd.select(PARTITION).distinct())
-        candidates = stored.join(touched, on=PARTITION, how="left_semi")
-        kept = candidates.join(upd.select(*keys, PARTITION).distinct(), on=[*keys, PARTITION], how="left_anti")
+        # The touched partitions: at most one row per month of the key's date
+        # range, or per hash bucket, so broadcasting them is bounded by the
+        # calendar or the bucket count, not by the data.
+        hidden = parts[0]
+        touched = F.broadcast(upd.select(hidden).distinct())
+        candidates = stored.join(touched, on=hidden, how="left_semi")
+        kept = candidates.join(upd.select(*keys, hidden).distinct(), on=[*keys, hidden], how="left_anti")
     else:
         kept = stored.join(upd.select(*keys).distinct(), on=keys, how="left_anti")
     merged = kept.unionByName(upd).select(*layout)

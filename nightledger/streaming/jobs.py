@@ -35,6 +35,18 @@ def _start(stream: DataFrame, checkpoint: str, handler=None, output_mode: str =
     return writer.start()
 
 
+def _keyed_upsert(spark: SparkSession, table_path: str, keys: list[str]):
+    """A batch handler that replaces the batch's keys in a bucket-partitioned table."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if tables.table_exists(spark, table_path):
+            tables.upsert(spark, table_path, batch, keys, cluster_by=keys, bucket_of=keys[0])
+        else:
+            tables.write_table(batch, table_path, cluster_by=keys, bucket_of=keys[0])
+
+    return handle
+
+
 def calendar_updates_upsert(
     spark: SparkSession, location: str, table_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
@@ -60,8 +72,10 @@ def review_totals(
     """Keep per-listing review totals: rows, scored rows, mean score, latest date.
 
     Rows without a review id are dropped.  The totals live in the query's
-    state store; each batch's complete result replaces the stored table, so
-    arrival order and replays do not change it.
+    state store; each batch emits the listings whose totals changed, and
+    those rows replace their keys in a table partitioned by a hash bucket of
+    the listing, so a batch rewrites only the buckets it touches.  The rows
+    carry whole totals, so arrival order and replays do not change the table.
     """
     reviews = staging.stage_reviews(read_stream(spark, "generated_reviews", location, max_files_per_trigger))
     totals = reviews.groupBy("listing_id").agg(
@@ -71,10 +85,7 @@ def review_totals(
         F.max("review_date").alias("latest_review_date"),
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.write_table(batch, table_path, cluster_by=["listing_id"])
-
-    return _start(totals, checkpoint, handle, "complete", available_now)
+    return _start(totals, checkpoint, _keyed_upsert(spark, table_path, ["listing_id"]), "update", available_now)
 
 
 def current_amenities(
@@ -85,7 +96,8 @@ def current_amenities(
     instant, equal instants broken by the greater list (a list beats NULL).
 
     The pick is a ``max`` kept in the state store, so an older change that
-    arrives late never replaces a newer one.
+    arrives late never replaces a newer one.  Changed listings replace their
+    rows in a table partitioned by a hash bucket of the listing.
     """
     changes = staging.stage_amenity_changes(
         read_stream(spark, "amenities_changelog", location, max_files_per_trigger)
@@ -94,10 +106,7 @@ def current_amenities(
         F.max(F.struct(F.col("change_at").alias("a"), F.col("amenities_json").alias("p"))).alias("_m")
     ).select("listing_id", F.col("_m.a").alias("change_at"), F.col("_m.p").alias("amenities_json"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.write_table(batch, table_path, cluster_by=["listing_id"])
-
-    return _start(latest, checkpoint, handle, "complete", available_now)
+    return _start(latest, checkpoint, _keyed_upsert(spark, table_path, ["listing_id"]), "update", available_now)
 
 
 def daily_review_counts(

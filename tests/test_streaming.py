@@ -152,3 +152,18 @@ def test_calendar_upsert_stream_recovers_from_a_failed_batch(spark, tmp_path, mo
     assert {k: v[0] for k, v in got.items()} == {
         (1, d("2024-03-02")): 133.0, (3, d("2024-03-02")): 61.0, (2, d("2024-03-03")): 90.0, (99, d("2024-03-02")): 1.0,
     }
+
+
+def test_review_totals_across_batches_and_restarts(spark, tmp_path):
+    src = str(tmp_path / "src")
+    schema = schemas.GENERATED_REVIEWS
+    first = [(1, 7, 5, d("2024-03-01")), (2, 8, None, d("2024-03-02")), (None, 7, 1, d("2024-03-03"))]
+    second = [(3, 7, 3, d("2024-02-01")), (4, 9, 4, None), (3, 7, 3, d("2024-02-01"))]
+    out, ck = str(tmp_path / "totals"), str(tmp_path / "ck")
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(f"{src}/generated_reviews.parquet")
+    streams.review_totals(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(f"{src}/generated_reviews.parquet")
+    streams.review_totals(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
+    got = {r.listing_id: (r.review_rows, r.scored_reviews, r.avg_score, r.latest_review_date)
+           for r in tables.read_table(spark, out).collect()}
+    assert got == {7: (3, 3, 11 / 3, d("2024-03-01")), 8: (1, 0, None, d("2024-03-02")), 9: (1, 1, 4.0, None)}
