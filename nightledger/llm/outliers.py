@@ -95,6 +95,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "doc_id",
         "lang",
         "source",
+        F.xxhash64("text").alias("text_hash"),
         F.array_remove(F.split(text, SPACES), "").alias("words"),
         count("[#*$%&|<>]").alias("n_symbols"),
         count("[A-Z]").alias("n_capitals"),
@@ -105,6 +106,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "doc_id",
         "lang",
         "source",
+        "text_hash",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols",
@@ -242,7 +244,7 @@ def robust_distances(rows: DataFrame, share: float = 0.75, steps: int = 4) -> Da
 
 
 def quality_rules(docs: DataFrame, most_distance: float = 50.0) -> DataFrame:
-    """One row per document with its statistics, ``distance2`` and ``kept``.
+    """One row per document with its statistics, ``text_hash``, ``distance2`` and ``kept``.
 
     ``kept`` is false for documents that fail the fixed limits and for robust
     outliers: those whose squared distance exceeds ``most_distance``.  The

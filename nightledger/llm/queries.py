@@ -7,12 +7,28 @@ row per document, page or conversation: digests and counts in place of texts.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger import storage
-from nightledger.llm import outliers, simhash, token_files
+from nightledger.llm import (
+    byte_bpe,
+    chat_templates,
+    decontamination,
+    line_templates,
+    outliers,
+    pseudonyms,
+    repeats,
+    simhash,
+    token_files,
+    url_filter,
+)
 from nightledger.llm.tables import read_table
 
 
@@ -45,3 +61,83 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), n_words=3, most_bits=3)
+
+
+def line_templates_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without its recurring lines."""
+    return line_templates.without_recurring_lines(read_table(spark, folder, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced by linked pseudonyms."""
+    key = os.environ.get("PSEUDONYM_KEY", "example key")
+    return pseudonyms.pseudonymised(read_table(spark, folder, "documents"), key).select("doc_id", "text", "n_replaced")
+
+
+def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of every document's ids and of its decoded bytes."""
+    ranks = byte_bpe.read_ranks(_tokenizer("byte_bpe_50k.tiktoken"))
+    coded = byte_bpe.decode(byte_bpe.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    return coded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and its alignment score."""
+    return decontamination.contaminated(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+
+
+#: Words that mark a host as unwanted; URLs with and without them train the filter.
+UNWANTED = ["casino", "bets", "pills", "adult", "spam", "porn", "viagra"]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, rule and verdict for every page's URL."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    bad = url_filter.host_of(F.col("url")).rlike("|".join(UNWANTED))
+    labelled = pages.where(F.col("url").isNotNull()).select("url", bad.cast("int").alias("bad"))
+    judged = url_filter.judge(
+        pages, labelled, block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"]
+    )
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Counts and digests of every conversation, read back from its formatted text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+            turns, learnt, sizes, spans = sha256(), sha256(), [0, 0], 0
+
+            def texts() -> Iterator[str]:
+                for part in parts:
+                    sizes[0] += len(part["text"])
+                    for begin, end in part["learnt"]:
+                        text = chat_templates.unescape(part["text"][begin:end])
+                        learnt.update(text.encode())
+                        sizes[1] += len(text)
+                    yield part["text"]
+
+            for role, text in chat_templates.read_turns(texts()):
+                turns.update(f"{role}\n{text}\n".encode())
+                spans += 1
+            row = (conv_id, spans, turns.hexdigest(), sizes[1], learnt.hexdigest(), sizes[0])
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row))], pa.schema(list(zip(names, kinds))))
+
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    schema = ", ".join(f"{name} {'string' if kind == pa.string() else 'long'}" for name, kind in zip(names, kinds))
+    return chat_templates.formatted(conversations).mapInArrow(run, schema)
+
+
+def long_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document earlier ones hold in 50-byte strings, and what remains."""
+    cut = repeats.without_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
