@@ -36,7 +36,7 @@ def _parsed(docs: DataFrame) -> DataFrame:
     tokens = F.array_remove(F.split("content", r"\s+"), "")
     masked = F.transform(tokens, lambda t: F.when(t.rlike(r"\d"), F.lit(VARIABLE)).otherwise(t))
     return (
-        lines.select("doc", "line", masked.alias("tokens"))
+        lines.select("doc", "line", F.when(F.col("content").rlike(r"\d"), masked).otherwise(tokens).alias("tokens"))
         .where(F.size("tokens") > 0)
         .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)))
     )

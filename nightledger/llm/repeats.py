@@ -146,11 +146,15 @@ def _surroundings(text: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _later(rows: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Whether an earlier document has the same surroundings."""
-    whole = np.column_stack([rows, lengths.astype(np.uint8)])
-    _, same = np.unique(np.ascontiguousarray(whole).view(f"V{whole.shape[1]}").ravel(), return_inverse=True)
-    order = np.lexsort([docs, same])
-    starts = _grouped(order, same)
-    return docs > docs[order[starts]][same]
+    padded = np.zeros((len(rows), 80), np.uint8)
+    padded[:, :SPAN] = rows
+    hashes = lengths.astype(np.uint64)
+    for column in padded.view(np.uint64).T:
+        hashes = _mixed(hashes) ^ column
+    _, same = np.unique(_mixed(hashes), return_inverse=True)
+    first = np.full(same.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, same, docs)
+    return docs > first[same]
 
 
 def _in_earlier(rows: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -55,8 +55,12 @@ class WordEncoder:
             if self.characters > CACHED_CHARACTERS:
                 self.known, self.characters = {}, 0
                 new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.dtype).tobytes()
+            # One call for all new words; each token's place tells which word it is from.
+            found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
+            ids, places = np.array(found.ids, self.dtype), np.array([begin for begin, _ in found.offsets], np.int64)
+            ends = np.cumsum([len(word) + 1 for word in new])
+            for word, own in zip(new, np.split(ids, np.searchsorted(places, ends[:-1]))):
+                self.known[word] = own.tobytes()
             self.characters += sum(map(len, new))
         return b"".join(map(self.known.__getitem__, words))
 
