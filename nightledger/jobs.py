@@ -65,15 +65,23 @@ def _current_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _stored_full_refresh(spark: SparkSession, source_dir: str, label: str) -> str:
-    """Write the full fact to a new table folder and return its path."""
-    path = storage.job_dir(spark, label) + "/fct_listing_day"
+def _stored_full_refresh(
+    spark: SparkSession, source_dir: str, label: str, target: str | None = None, keep: bool = True
+) -> str:
+    """The path of a stored fact: a new table, or ``target``.
+
+    A fact that ``target`` already holds is kept, for the caller to merge into,
+    unless ``keep`` is false.
+    """
+    path = target or storage.job_dir(spark, label) + "/fct_listing_day"
+    if target and keep and tables.table_exists(spark, target):
+        return path
     tables.write_table(_fact(_staged(spark, source_dir)), path, cluster_by=NIGHT, partition_of="date")
     return path
 
 
-def _stored_after_merge(spark: SparkSession, source_dir: str, label: str) -> str:
-    path = _stored_full_refresh(spark, source_dir, label)
+def _stored_after_merge(spark: SparkSession, source_dir: str, label: str, target: str | None = None) -> str:
+    path = _stored_full_refresh(spark, source_dir, label, target)
     raw = read_sources(spark, source_dir)
     n = incremental.merge_deliveries(spark, path, raw, read_source(spark, "calendar_updates", source_dir))
     if n:
@@ -81,8 +89,8 @@ def _stored_after_merge(spark: SparkSession, source_dir: str, label: str) -> str
     return path
 
 
-def _stored_after_lookback(spark: SparkSession, source_dir: str, label: str) -> str:
-    path = _stored_full_refresh(spark, source_dir, label)
+def _stored_after_lookback(spark: SparkSession, source_dir: str, label: str, target: str | None = None) -> str:
+    path = _stored_full_refresh(spark, source_dir, label, target)
     raw = read_sources(spark, source_dir)
     rows = incremental.lookback_rows(raw, _current_calendar(spark, source_dir), LOOKBACK_AS_OF, LOOKBACK_DAYS)
     tables.upsert(spark, path, rows, NIGHT, partition_of="date", cluster_by=NIGHT)
@@ -325,9 +333,9 @@ def listing_day_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored tables
 
-def table_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def table_full_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build the fact, store it replacing any earlier table, and read it back."""
-    return tables.read_table(spark, _stored_full_refresh(spark, source_dir, "table_full_refresh"))
+    return tables.read_table(spark, _stored_full_refresh(spark, source_dir, "table_full_refresh", target, keep=False))
 
 
 def clustered_write(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -337,9 +345,9 @@ def clustered_write(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_table(spark, path)
 
 
-def merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def merge_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Merge the rebuilt delivered nights into the stored fact; read it back."""
-    return tables.read_table(spark, _stored_after_merge(spark, source_dir, "merge_upsert"))
+    return tables.read_table(spark, _stored_after_merge(spark, source_dir, "merge_upsert", target))
 
 
 def calendar_apply_updates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -349,9 +357,9 @@ def calendar_apply_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_table(spark, path)
 
 
-def incremental_lookback(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_lookback(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Merge only the rebuilt nights on or after the cut-off into the stored fact."""
-    return tables.read_table(spark, _stored_after_lookback(spark, source_dir, "incremental_lookback"))
+    return tables.read_table(spark, _stored_after_lookback(spark, source_dir, "incremental_lookback", target))
 
 
 def schema_sync(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -365,9 +373,9 @@ def schema_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_table(spark, path)
 
 
-def update_batches_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+def update_batches_replay(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Apply the deliveries one by one in delivery order, recording progress."""
-    path = _stored_full_refresh(spark, source_dir, "update_batches_replay")
+    path = _stored_full_refresh(spark, source_dir, "update_batches_replay", target)
     incremental.replay_deliveries(
         spark, path, path + ".progress", read_sources(spark, source_dir),
         read_source(spark, "calendar_updates", source_dir),
@@ -522,10 +530,16 @@ def intermediate_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, quality.REPORT_SCHEMA)
 
 
-def gated_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily layered build with its gates, on a first run (full refresh)."""
-    path = storage.job_dir(spark, "gated_build") + "/fct_listing_day"
-    return build.gated_build(spark, read_sources(spark, source_dir), path, full_refresh=False)
+def gated_build(
+    spark: SparkSession, source_dir: str, target: str | None = None, full_refresh: bool = False
+) -> DataFrame:
+    """The daily layered build with its gates.
+
+    It merges into the fact that ``target`` holds, or replaces it with ``full_refresh``;
+    without a target it starts a new table.
+    """
+    path = target or storage.job_dir(spark, "gated_build") + "/fct_listing_day"
+    return build.gated_build(spark, read_sources(spark, source_dir), path, full_refresh)
 
 
 # ---------------------------------------------------------------- reports

@@ -11,14 +11,19 @@ partitions and a merge touches only the months its updates fall in:
 2. the staging copy replaces just those months in the table
    (``partitionOverwriteMode=dynamic``).
 
-Step 1 never reads and writes the same files, and both steps are idempotent:
-a merge stopped part-way and run again gives the same table.  One writer at
-a time is assumed.  A change of columns rewrites the whole table, again
-through a staging copy.
+The table's ``.merges`` log records when a staging copy is complete and when it has
+been applied.  A merge that stops while it replaces months leaves a complete copy, which
+is applied before anything else happens to the table; one that stops earlier has not
+touched it.  One writer at a time is assumed.  A change of columns rewrites the whole
+table, in the same two steps.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +32,8 @@ PARTITION = "_month"
 BUCKET = "_bucket"
 HIDDEN = (PARTITION, BUCKET)
 BUCKETS = 64
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+MERGE_LOG = "merge string, staged_schema string, parts array<string>, order array<string>, whole boolean, applied boolean"
 
 
 def month_key(day: Column | str) -> Column:
@@ -71,8 +78,9 @@ def write_table(
     whose month partitions the table; ``bucket_of`` names a key whose hash
     bucket partitions it instead.  The overwrite is static whatever the
     session's partition overwrite mode is, so no old partition survives.
-    A rerun after a stop writes the same rows again.
+    A rerun after a stop writes the same rows again.  An unfinished merge is given up.
     """
+    _settle(df.sparkSession, path)
     out, parts = _layout(df, partition_of, cluster_by, bucket_of)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
@@ -86,13 +94,62 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return df.drop(*[c for c in HIDDEN if c in df.columns])
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table has been written at the path."""
+def _has_files(spark: SparkSession, path: str) -> bool:
+    """False when the path holds no table; any other error in reading it is raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE:
+            return False
+        raise
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a table has been written at the path; finishes a merge that was stopped."""
+    finish_merge(spark, path)
+    return _has_files(spark, path)
+
+
+def _beside(path: str, kind: str) -> str:
+    return f"{path.rstrip('/')}.{kind}"
+
+
+def _log(spark: SparkSession, path: str, row: tuple) -> None:
+    spark.createDataFrame([row], MERGE_LOG).coalesce(1).write.mode("append").parquet(_beside(path, "merges"))
+
+
+def _unfinished(spark: SparkSession, path: str) -> list:
+    """The logged merge whose staging copy is complete but not applied, if there is one."""
+    if not _has_files(spark, _beside(path, "merges")):
+        return []
+    log = spark.read.schema(MERGE_LOG).parquet(_beside(path, "merges"))
+    done = log.where("applied").select("merge")
+    return log.where("not applied").join(done, "merge", "left_anti").select(*log.columns).collect()
+
+
+def _settle(spark: SparkSession, path: str) -> None:
+    for row in _unfinished(spark, path):
+        _log(spark, path, (*row[:-1], True))
+
+
+def finish_merge(spark: SparkSession, path: str) -> None:
+    """Apply the staging copy of a merge that was stopped while it replaced partitions."""
+    for row in _unfinished(spark, path):
+        _apply(spark, path, row)
+
+
+def _apply(spark: SparkSession, path: str, row: tuple) -> None:
+    """Put the staging copy in place of the partitions it holds, or of the whole table."""
+    _, schema, parts, order, whole, _ = row
+    copy = spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(_beside(path, "staging"))
+    # Sorted here, because reading the copy packs several of its files into one task.
+    sorted_ = copy.repartitionByRange(*order).sortWithinPartitions(*order)
+    writer = sorted_.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.parquet(path)
+    _log(spark, path, (*row[:-1], True))
 
 
 def sync_schema(stored: DataFrame, schema: T.StructType) -> DataFrame:
@@ -139,29 +196,25 @@ def upsert(
     ``duplicate_keys`` to report them first).  When the updates carry a
     different column layout, the table adopts it (``sync_schema``).
     """
+    finish_merge(spark, path)
     stored = spark.read.parquet(path)
     stored_schema = T.StructType([f for f in stored.schema.fields if f.name not in HIDDEN])
-    staging = path.rstrip("/") + ".staging"
     # Follow the stored layout: a table written without month or bucket partitions stays so.
     if PARTITION not in stored.columns:
         partition_of = None
     if BUCKET not in stored.columns:
         bucket_of = None
-    upd, parts = _layout(updates, partition_of, None, bucket_of)
+    rows, parts = _layout(updates, partition_of, None, bucket_of)
+    # The updates are read several times below, so their plan runs once, into a copy.
+    rows.write.mode("overwrite").parquet(_beside(path, "updates"))
+    upd = spark.read.schema(rows.schema).parquet(_beside(path, "updates"))
     # Joins on key names move the keys first; every write keeps the layout's order.
     layout = [*updates.columns, *parts]
-    if not _same_layout(stored_schema, updates.schema):
+    new_layout = not _same_layout(stored_schema, updates.schema)
+    if new_layout:
         synced = sync_schema(stored, updates.schema)
         kept = synced.join(upd.select(*keys).distinct(), on=keys, how="left_anti")
-        merged = kept.unionByName(upd).select(*layout)
-        _write_staged(merged, staging, parts, keys if cluster_by is None else cluster_by)
-        copy = spark.read.schema(merged.schema).parquet(staging)
-        writer = copy.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(path)
-        return
-    if parts:
+    elif parts:
         # The touched partitions: at most one row per month of the key's date
         # range, or per hash bucket, so broadcasting them is bounded by the
         # calendar or the bucket count, not by the data.
@@ -172,23 +225,11 @@ def upsert(
     else:
         kept = stored.join(upd.select(*keys).distinct(), on=keys, how="left_anti")
     merged = kept.unionByName(upd).select(*layout)
-    _write_staged(merged, staging, parts, cluster_by or keys)
-    copy = spark.read.schema(merged.schema).parquet(staging)
-    writer = copy.write.mode("overwrite")
-    if parts:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
-    else:
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path)
-
-
-def _write_staged(df: DataFrame, staging: str, parts: list[str], cluster_by: list[str]) -> None:
-    order = parts + list(cluster_by)
-    out = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(staging)
+    merged.write.mode("overwrite").parquet(_beside(path, "staging"))
+    order = parts + list(cluster_by or keys)
+    row = (uuid.uuid4().hex, merged.schema.json(), parts, order, new_layout or not parts, False)
+    _log(spark, path, row)
+    _apply(spark, path, row)
 
 
 def latest_versions(df: DataFrame, keys: list[str], version: str) -> DataFrame:

@@ -109,13 +109,16 @@ def host_revenue_summary(fact: DataFrame) -> DataFrame:
 def host_portfolio_daily(fact: DataFrame) -> DataFrame:
     """Per host and night: listings offered, nights booked and revenue.
 
-    A property manager with many listings is one group key per night, so
+    Repeated fact rows of a night count once, with the greatest revenue.  A property manager with many listings is one group key per night, so
     the map-side partial aggregation reduces it before the shuffle.
     """
-    return fact.groupBy("host_id", "date").agg(
-        F.count_distinct("listing_id").alias("listings"),
+    nights = fact.groupBy("host_id", "date", "listing_id").agg(
+        F.max(is_booked("reservation_id").cast("int")).alias("booked"), F.max("revenue").alias("revenue")
+    )
+    return nights.groupBy("host_id", "date").agg(
+        F.count("listing_id").alias("listings"),
         F.count(F.lit(1)).alias("nights"),
-        _booked_count().alias("booked_nights"),
+        F.sum("booked").alias("booked_nights"),
         _revenue_sum().alias("revenue"),
     )
 
@@ -263,23 +266,25 @@ def calendar_change_events(calendar: DataFrame, updates: DataFrame) -> DataFrame
     or, for the first one, the scraped calendar row (the greatest, when the
     scrape holds several different rows for the night).  ``change`` is
     ``new_night`` (no earlier version), ``booked``, ``freed``, ``rebooked``
-    (another reservation code), ``repriced`` or ``unchanged``; a booking
+    (another reservation code), ``repriced``, ``new_terms`` (availability or stay
+    limits) or ``unchanged``; a booking
     follows the revenue rule (non-NULL and not the text ``NULL``).
 
     The window runs per night over its versions, so it is bounded by the
     number of deliveries, however many nights a listing has.
     """
     night = ["listing_id", "date"]
+    terms = F.struct("available", "minimum_nights", "maximum_nights").alias("_terms")
     scraped = calendar.select(
-        *night, F.lit(None).cast("timestamp").alias("loaded_at"), "reservation_id", "price", F.lit(0).alias("_order")
+        *night, F.lit(None).cast("timestamp").alias("loaded_at"), "reservation_id", "price", terms, F.lit(0).alias("_order")
     )
-    delivered = updates.select(*night, "loaded_at", "reservation_id", "price", F.lit(1).alias("_order"))
+    delivered = updates.select(*night, "loaded_at", "reservation_id", "price", terms, F.lit(1).alias("_order"))
     versions = scraped.unionByName(delivered)
     # Scraped rows sort first, the greatest (reservation, price) last, so the
     # first delivery's previous row is the greatest scraped one; one shuffle
     # by night feeds the window, with no aggregate before it.
     w = Window.partitionBy(*night).orderBy(
-        "_order", "loaded_at", F.col("reservation_id").asc_nulls_first(), F.col("price").asc_nulls_first()
+        "_order", "loaded_at", F.col("reservation_id").asc_nulls_first(), F.col("price").asc_nulls_first(), "_terms"
     )
     booked = is_booked("reservation_id")
     prev_rid = F.lag("reservation_id").over(w)
@@ -291,7 +296,7 @@ def calendar_change_events(calendar: DataFrame, updates: DataFrame) -> DataFrame
         F.when(has_prev, prev_price).alias("previous_price"), "price",
         F.when(has_prev, prev_booked).alias("was_booked"), booked.alias("is_booked"),
         F.when(has_prev, prev_rid).alias("previous_reservation_id"), "reservation_id",
-        has_prev.alias("_has_prev"),
+        has_prev.alias("_has_prev"), F.lag("_terms").over(w).eqNullSafe(F.col("_terms")).alias("_same_terms"),
     )
     change = (
         F.when(~F.col("_has_prev"), F.lit("new_night"))
@@ -300,6 +305,7 @@ def calendar_change_events(calendar: DataFrame, updates: DataFrame) -> DataFrame
         .when(F.col("was_booked") & F.col("is_booked")
               & ~F.col("previous_reservation_id").eqNullSafe(F.col("reservation_id")), F.lit("rebooked"))
         .when(~F.col("previous_price").eqNullSafe(F.col("price")), F.lit("repriced"))
+        .when(~F.col("_same_terms"), F.lit("new_terms"))
         .otherwise(F.lit("unchanged"))
     )
     return steps.where(F.col("_order") == 1).select(

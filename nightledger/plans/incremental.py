@@ -68,12 +68,14 @@ def merge_deliveries(spark: SparkSession, fact_path: str, raw: dict[str, DataFra
 
     Returns how many update keys several update rows write (amenity ties or
     repeated listing rows); the merge keeps all those rows, and
-    ``tables.duplicate_keys`` lists the keys.  The rebuilt rows are kept
+    the table's ``.duplicate_keys`` folder lists the keys.  The rebuilt rows are kept
     (memory, then disk) for the count and the merge, so they are computed once.
     """
     rows = delivery_update_rows(raw, updates).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dups = tables.duplicate_keys(rows, NIGHT).count()
+        report = fact_path.rstrip("/") + ".duplicate_keys"
+        tables.duplicate_keys(rows, NIGHT).write.mode("overwrite").parquet(report)
+        dups = spark.read.parquet(report).count()
         tables.upsert(spark, fact_path, rows, NIGHT, partition_of="date", cluster_by=NIGHT)
     finally:
         rows.unpersist()
@@ -138,26 +140,37 @@ def replay_deliveries(
     return applied
 
 
-def drift(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
+def drift(stored: DataFrame, fresh: DataFrame, keys: list[str], tolerance: float = 1e-9) -> DataFrame:
     """Keys whose stored rows and fresh rows differ as multisets of all values.
 
-    NULLs compare equal to NULLs.  Output: ``keys``, ``stored_rows``,
-    ``fresh_rows`` (row counts, 0 when absent).
+    NULLs compare equal to NULLs, and floating-point values within the relative
+    ``tolerance``.  The few rows of a key are compared side by side, in order of
+    their exact values first.  Output: ``keys``, ``stored_rows``, ``fresh_rows``
+    (row counts, 0 when absent).
     """
-    cols = list(fresh.columns)
-    s = stored.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    f = fresh.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    cond = [s[c].eqNullSafe(f[c]) for c in cols]
-    both = s.join(f, on=cond, how="full_outer").select(
-        *[F.coalesce(s[k], f[k]).alias(k) for k in keys],
-        F.coalesce(s["_n"], F.lit(0)).alias("_s"),
-        F.coalesce(f["_n"], F.lit(0)).alias("_f"),
+    floats = [f.name for f in fresh.schema.fields if f.dataType.typeName() in ("double", "float")]
+    exact = [c for c in fresh.columns if c not in floats and c not in keys]
+    row = F.struct(*exact, *floats)
+
+    def side(df: DataFrame, is_stored: bool) -> DataFrame:
+        return df.select(*keys, F.lit(is_stored).alias("_stored"), row.alias("_row"))
+
+    def rows(is_stored: bool) -> F.Column:
+        return F.sort_array(F.collect_list(F.when(F.col("_stored") == is_stored, F.col("_row"))))
+
+    def same(a: F.Column, b: F.Column) -> F.Column:
+        equal = F.lit(True)
+        for c in exact:
+            equal = equal & a[c].eqNullSafe(b[c])
+        for c in floats:
+            near = F.abs(a[c] - b[c]) <= tolerance * F.greatest(F.abs(a[c]), F.abs(b[c]))
+            equal = equal & (a[c].eqNullSafe(b[c]) | F.coalesce(near, F.lit(False)))
+        return equal
+
+    both = side(stored, True).unionByName(side(fresh, False)).groupBy(*keys).agg(
+        rows(True).alias("_s"), rows(False).alias("_f")
     )
-    per_key = both.groupBy(*keys).agg(
-        F.sum("_s").alias("stored_rows"),
-        F.sum("_f").alias("fresh_rows"),
-        F.max((F.col("_s") != F.col("_f")).cast("int")).alias("_differs"),
-    )
-    return per_key.where(F.col("_differs") == 1).select(
-        *keys, F.col("stored_rows").cast("long"), F.col("fresh_rows").cast("long")
+    matched = F.forall(F.arrays_zip("_s", "_f"), lambda pair: same(pair["_s"], pair["_f"]))
+    return both.where((F.size("_s") != F.size("_f")) | ~matched).select(
+        *keys, F.size("_s").cast("long").alias("stored_rows"), F.size("_f").cast("long").alias("fresh_rows")
     )

@@ -8,29 +8,18 @@ to a machine-local temporary folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or by ``setCheckpointDir``.
 
-    A session in local mode that names none gets a new temporary folder,
-    which all its executors (threads of one process) can see.  On a cluster
-    a missing setting raises ``RuntimeError``: a folder local to one machine
-    would not be visible to the executors.
+    Without one, ``RuntimeError`` is raised: a folder local to one machine would
+    not be visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root and _local_master(spark):
-        root = tempfile.mkdtemp(prefix="nightledger-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
@@ -38,13 +27,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _local_master(spark: SparkSession) -> bool:
-    try:
-        return spark.sparkContext.master.startswith("local")
-    except Exception:
-        return False
-
-
 def job_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/nightledger/{label}-{uuid.uuid4().hex[:12]}"

@@ -83,11 +83,21 @@ def test_calendar_change_events_classify_each_delivery(spark):
         (1, d("2024-05-01"), False, "R2", 100.0, 1, 30, t(2)),   # rebooked
         (1, d("2024-05-01"), False, "R2", 105.0, 1, 30, t(3)),   # repriced
         (1, d("2024-05-01"), False, "R2", 105.0, 1, 30, t(4)),   # unchanged
+        (1, d("2024-05-01"), False, "R2", 105.0, 2, 30, t(5)),   # new stay limits
         (1, d("2024-05-02"), True, None, 80.0, 1, 30, t(1)),     # freed
         (1, d("2024-06-01"), True, "NULL", 70.0, 1, 30, t(1)),   # new night
     ], schemas.CALENDAR_UPDATES)
     got = [(r.date, r.change) for r in analytics.calendar_change_events(scraped, updates).orderBy("date", "loaded_at").collect()]
     assert got == [
         (d("2024-05-01"), "booked"), (d("2024-05-01"), "rebooked"), (d("2024-05-01"), "repriced"),
-        (d("2024-05-01"), "unchanged"), (d("2024-05-02"), "freed"), (d("2024-06-01"), "new_night"),
+        (d("2024-05-01"), "unchanged"), (d("2024-05-01"), "new_terms"), (d("2024-05-02"), "freed"), (d("2024-06-01"), "new_night"),
     ]
+
+
+def test_host_portfolio_counts_a_repeated_night_once(spark):
+    fact = spark.createDataFrame(
+        [(7, 1, d("2024-05-01"), "R1", 90.0), (7, 1, d("2024-05-01"), "R1", 90.0), (7, 2, d("2024-05-01"), "NULL", 0.0)],
+        "host_id long, listing_id long, date date, reservation_id string, revenue double",
+    )
+    row = analytics.host_portfolio_daily(fact).first()
+    assert (row.listings, row.nights, row.booked_nights, row.revenue) == (2, 2, 1, 90.0)

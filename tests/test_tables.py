@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import glob
+import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from nightledger import schemas
@@ -156,3 +158,47 @@ def test_merge_follows_an_unpartitioned_stored_layout(spark, tmp_path):
     back = tables.read_table(spark, path)
     assert back.count() == 6 and "_month" not in spark.read.parquet(path).columns
     assert back.where("listing_id = 1 and date = date'2024-03-02'").first().revenue == 150.0
+
+
+def _fewer_columns(fact):
+    return fact.drop("beds")
+
+
+@pytest.mark.parametrize("change", [lambda fact: fact, _fewer_columns], ids=["same layout", "new layout"])
+def test_a_merge_stopped_after_deleting_rows_is_finished_by_the_next(spark, tmp_path, monkeypatch, change):
+    cal = [c if c[:2] != (1, d("2024-03-02")) else c[:4] + (150.0,) + c[5:] for c in GOLDEN_CALENDAR]
+    rows = change(_fact(spark, calendar=cal).where("listing_id = 1 and date = date'2024-03-02'"))
+    merge = lambda path: tables.upsert(spark, path, rows, KEYS, partition_of="date", cluster_by=KEYS)
+    whole = _stored(spark, str(tmp_path / "whole"))
+    merge(whole)
+    path = _stored(spark, str(tmp_path / "stopped"))
+
+    def stop(spark, path, row):
+        for month in glob.glob(path + "/_month=*"):
+            shutil.rmtree(month)  # what Spark does just before it puts the new rows in place
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_apply", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge(path)
+    assert tables.table_exists(spark, path)
+    assert _rows(tables.read_table(spark, path)) == _rows(tables.read_table(spark, whole))
+    merge(path)
+    assert _rows(tables.read_table(spark, path)) == _rows(tables.read_table(spark, whole))
+
+
+def test_a_read_error_is_not_taken_for_a_missing_table(spark, tmp_path):
+    assert not tables.table_exists(spark, str(tmp_path / "none"))
+    folder = tmp_path / "broken"
+    folder.mkdir()
+    (folder / "part-0.parquet").write_bytes(b"made up: not a Parquet file")
+    with pytest.raises(Exception, match="broken"):
+        tables.table_exists(spark, str(folder))
+
+
+def test_drift_allows_for_rounding(spark):
+    rows = lambda price: spark.createDataFrame([(1, d("2024-05-01"), price, None)], "listing_id long, date date, price double, x string")
+    assert incremental.drift(rows(100.0), rows(100.00000000000001), KEYS).count() == 0
+    assert incremental.drift(rows(100.0), rows(100.1), KEYS).count() == 1
+    assert incremental.drift(rows(None), rows(100.0), KEYS).count() == 1
