@@ -1,11 +1,11 @@
 """Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
 
-Test items are reduced to three-word seeds.  How many documents hold each n-gram is
-counted over the whole corpus first.  Of every few neighbouring n-grams of an item
-the rarest becomes a seed, so that any unedited stretch of some words has one,
-however common the item has become.  Where a document holds a seed, the passage
-around it is aligned with the item word by word, which also scores paraphrased and
-edited copies.
+Test items are reduced to three-word seeds.  How many documents hold each n-gram by
+chance, without its neighbours, is counted over the whole corpus first; copies of an item
+do not count, however many there are.  Of neighbouring n-grams of an item the rare ones
+become seeds, so that any unedited stretch of some words has one.  Where a document holds a
+seed, the passage around it is aligned with the item word by word, which also scores
+paraphrased and edited copies.
 
 The corpus is only scanned: no text is shuffled.  The items are sent to the tasks
 in blocks of bounded size, one scan after another.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 WORDS = re.compile(r"\w+")
 GRAM = 3
-#: Of so many neighbouring n-grams, one is a seed.
+#: Of so many neighbouring n-grams, at least one is a seed.
 SPREAD = 6
 #: Characters of test items sent to the tasks at a time.
 BLOCK_CHARACTERS = 5_000_000
@@ -70,13 +70,13 @@ class Items:
         return places[same], which[same]
 
     def choose_seeds(self, documents: np.ndarray) -> None:
-        """Keep the n-grams that are the rarest of some ``SPREAD`` neighbours of their item."""
-        rarity = documents[self.gram].astype(np.float64)
+        """Keep the rarest of every ``SPREAD`` neighbours in an item, and those about as rare."""
+        rarity = documents[self.gram]
         seeds = np.zeros(len(rarity), bool)
         for start in range(len(rarity)):
-            if self.place[start] == 0 or start + SPREAD <= len(rarity) and self.item[start] == self.item[start + SPREAD - 1]:
-                end = start + int(np.searchsorted(self.item[start : start + SPREAD], self.item[start], "right"))
-                seeds[start + int(np.argmin(rarity[start:end]))] = True
+            end = start + int(np.searchsorted(self.item[start : start + SPREAD], self.item[start], "right"))
+            if end - start == SPREAD or self.place[start] == 0:
+                seeds[start:end] |= rarity[start:end] <= 4 * (rarity[start:end].min() + 1)
         chosen = np.flatnonzero(seeds)
         chosen = chosen[np.argsort(self.gram[chosen], kind="stable")]
         self.seed_codes, first = np.unique(self.codes[self.gram[chosen]], return_index=True)
@@ -157,7 +157,10 @@ def _search(texts: DataFrame, rows: list, least: float) -> DataFrame:
         for batch in batches:
             for text in batch.column(0):
                 words = sent.value.encode(WORDS.findall(text.as_py().lower()))
-                seen[np.unique(sent.value.found(sent.value.grams(words), sent.value.codes)[1])] += 1
+                at, grams = sent.value.found(sent.value.grams(words), sent.value.codes)
+                beside = np.diff(at) == 1
+                alone = ~(np.append(beside, False) | np.insert(beside, 0, False))[: len(at)]
+                seen[np.unique(grams[alone])] += 1
         held = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], ["gram", "documents"])
 
