@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
     python -m nightledger <job> <source_dir> [--output PATH] [--show N]
+                          [--target PATH] [--full-refresh]
 
 With ``--output`` the result is written as Parquet (replacing the folder);
 otherwise the first rows are shown.  Jobs that store tables write them under
-the session's ``spark.checkpoint.dir`` as well.
+the session's ``spark.checkpoint.dir``, or to ``--target``, where a later run
+merges into them.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def available_jobs() -> dict:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "source_dir"]:
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]:
             out[name] = fn
     return out
 
@@ -36,9 +38,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", help="folder holding one <source>.parquet per source")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--target", help="folder of the stored table, for jobs that keep one")
+    parser.add_argument("--full-refresh", action="store_true", help="replace the stored table")
     args = parser.parse_args(argv)
+    given = {"target": args.target, "full_refresh": args.full_refresh}
+    options = {name: value for name, value in given.items() if value}
+    if refused := set(options) - set(inspect.signature(known[args.job]).parameters):
+        parser.error(f"{args.job} does not take {', '.join(sorted(refused))}")
     spark = SparkSession.builder.appName(f"nightledger-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.source_dir)
+    result = known[args.job](spark, args.source_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
