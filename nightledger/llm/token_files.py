@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -28,47 +30,68 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NO_ID = np.iinfo(np.int64).min
-#: Characters of distinct words whose ids a task keeps at hand.
-CACHED_CHARACTERS = 20_000_000
+#: Characters of distinct words whose ids a worker keeps at hand.
+CACHED_CHARACTERS = 8_000_000
 #: Bytes of ids that a reading task hands over at a time.
 READ_BYTES = 8_000_000
 
 
-class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words already met.
+# The printable stand-ins of byte-level vocabularies: visible Latin-1 characters stand for
+# themselves, the other bytes for the characters from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+STAND_INS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
-    For tokenizers whose tokens never cross a space.
+
+class WordIds(dict):
+    """The ids of each word, encoded when it is first asked for.
+
+    For tokenizers that lower-case and whose tokens cross neither a space nor the end
+    of a run of letters.
     """
 
     def __init__(self, definition: str, dtype: str):
         from tokenizers import Tokenizer
 
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(definition)
-        self.dtype = dtype
-        self.known: dict[str, bytes] = {}
+        self.tokens_of = self.tokenizer.model.tokenize
+        self.width = np.dtype(dtype).itemsize
         self.characters = 0
 
-    def __call__(self, text: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
+        if word[-1] in ".,;:!?" and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isalpha() and is_normalized("NFC", word) and "Σ" not in word:
+            lower = word.lower()  # sigma aside, whose small form depends on its place
+            if lower != word:
+                ids = self[lower]
+            else:  # nothing to normalise or split: the vocabulary alone decides
+                letters = word if word.isascii() else word.encode().decode("latin-1").translate(STAND_INS)
+                ids = b"".join([token.id.to_bytes(self.width, "little") for token in self.tokens_of(letters)])
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = b"".join([i.to_bytes(self.width, "little") for i in found])
+        self[word] = ids
+        self.characters += len(word)
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text; words are forgotten between texts when they fill their room."""
+        if self.characters > CACHED_CHARACTERS:
+            self.clear()
+            self[""], self.characters = b"", 0
         words = text.replace("\n", " ").replace("\t", " ").split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if new:
-            if self.characters > CACHED_CHARACTERS:
-                self.known, self.characters = {}, 0
-                new = list(dict.fromkeys(words))
-            # One call for all new words; each token's place tells which word it is from.
-            found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-            ids, places = np.array(found.ids, self.dtype), np.array([begin for begin, _ in found.offsets], np.int64)
-            ends = np.cumsum([len(word) + 1 for word in new])
-            for word, own in zip(new, np.split(ids, np.searchsorted(places, ends[:-1]))):
-                self.known[word] = own.tobytes()
-            self.characters += sum(map(len, new))
-        return b"".join(map(self.known.__getitem__, words))
+        return b"".join(map(self.__getitem__, words))
+
+
+#: One for each Python worker, which keeps it from task to task.
+_word_ids = lru_cache(maxsize=1)(WordIds)
 
 
 def _write_part(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, dtype: str, folder: str):
     store, path = fs.FileSystem.from_uri(folder)
     name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:8]}"
-    encode, end = WordEncoder(definition, dtype), np.array([end_id], dtype).tobytes()
+    encode, end = _word_ids(definition, dtype).encode, np.array([end_id], dtype).tobytes()
     offsets, doc_ids, at = [0], [], 0
     with store.open_output_stream(f"{path}/{name}.ids") as out:
         for batch in batches:
