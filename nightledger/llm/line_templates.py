@@ -86,8 +86,9 @@ def without_recurring_lines(docs: DataFrame, least_documents: int = 10, least_co
     """The table with recurring lines dropped from ``text``, and ``n_dropped`` added."""
     found = recurring_lines(docs, least_documents, least_constant)
     dropped = found.where("doc > first_doc").groupBy("doc").agg(F.collect_set("line").alias("_dropped"))
+    # These lines grow with the corpus, so they are never broadcast.
     joined = docs.join(
-        dropped.withColumnRenamed("doc", "_doc"), F.coalesce(docs["doc_id"], F.lit(2**63 - 1)) == F.col("_doc"), "left"
+        dropped.withColumnRenamed("doc", "_doc").hint("merge"), F.coalesce(docs["doc_id"], F.lit(2**63 - 1)) == F.col("_doc"), "left"
     )
     kept = F.filter(F.split("text", "\n"), lambda content, line: ~F.array_contains(F.col("_dropped"), line))
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
