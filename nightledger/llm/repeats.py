@@ -8,7 +8,7 @@ those surroundings go into a run-length compressed Burrows-Wheeler index, which
 small because copies repeat each other, and matching them against it tells for every
 window the first document that holds it.
 
-Anchors and surroundings that occur many times in a batch are reduced to one before they
+Anchors and surroundings that many documents of a batch have are reduced to one before they
 move, so a text or passage that a third of all documents share is no hot key.
 
 Defined results for odd rows: a null text is an empty one; texts of fewer than 50 bytes
@@ -105,11 +105,12 @@ def _shared_anchors(texts: DataFrame, n_buckets: int) -> DataFrame:
             keys = np.repeat(batch.column(0).to_numpy(), [len(p) for p, _ in found])
             shared, one_each = _shared(hashes, keys)
             rows = [_packed(number % n_buckets, True, hashes[shared], keys[shared], places[shared])]
-            one_each = np.sort(one_each)
-            bucket = (hashes[one_each] >> np.uint64(40)) % np.uint64(n_buckets)
+            # What one text holds several times is asked about at every place, as its copies differ around it.
+            asked = np.union1d(np.flatnonzero(~shared), one_each)
+            bucket = (hashes[asked] >> np.uint64(40)) % np.uint64(n_buckets)
             order = np.argsort(bucket, kind="stable")
             for part in np.split(order, _grouped(order, bucket)[1:]):
-                chosen = one_each[part]
+                chosen = asked[part]
                 rows.append(_packed(int(bucket[part[0]]), False, hashes[chosen], keys[chosen], places[chosen]))
             yield pa.RecordBatch.from_pylist(rows, schema)
 

@@ -34,6 +34,19 @@ def test_removes_exactly_what_earlier_documents_hold(spark):
     assert got == cut_by_hand([(doc, text.encode()) for doc, text in rows])
 
 
+def test_passages_repeated_within_one_document(spark):
+    random.seed(4)
+    passage, *others = ("".join(random.choice("abcdefgh ") for _ in range(90)) for _ in range(6))
+    rows = [  # made-up texts; each document lies in a partition of its own
+        (1, others[0] + passage + others[1] + passage[20:80] + "-" * 200),
+        (2, passage + others[2] + passage + "+" + passage[10:85] + "-" * 150 + others[3] + "-" * 170),
+        (3, passage[20:80] + others[1][:40] + others[4] + passage[20:80] + others[1][:40]),
+    ]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    got = sorted((*r[:4], bytes(r.kept)) for r in repeats.without_repeats(docs).collect())
+    assert got == cut_by_hand([(doc, text.encode()) for doc, text in rows])
+
+
 def test_null_texts_and_empty_tables(spark):
     row = repeats.without_repeats(spark.createDataFrame([(None, None)], "doc_id long, text string")).first()
     assert (row.doc_id, row.n_bytes, row.n_removed, row.n_spans) == (None, 0, 0, 0)
