@@ -42,8 +42,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     found = decontamination.contaminated(docs, read_table(spark, folder, "benchmark"))
-    ids = found.select(F.col("doc_id").alias("id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_anti")
+    keys = found.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(keys["id"]) & (F.xxhash64(docs["text"]) == keys["hash"])
+    return docs.join(keys, same, "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -129,17 +129,17 @@ def _matches(items: Items, text: str, least: float, known: dict) -> dict[int, fl
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
-    """Pairs of documents and the test items they hold: ``doc_id``, ``item_id``, ``score``.
+    """Pairs of documents and the test items they hold: ``doc_id``, ``text_hash``, ``item_id``, ``score``.
 
     ``score`` is the alignment score as a share of the item's length: one for an
     exact copy.  Pairs from ``least`` on are reported.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where(F.col("text").isNotNull())
     stated = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
     size = stated.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = -(-size // BLOCK_CHARACTERS)
-    found = spark.createDataFrame([], "doc_id long, item_id long, score double")
+    found = spark.createDataFrame([], "doc_id long, text_hash long, item_id long, score double")
     for block in range(n_blocks):
         rows = stated.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
         found = found.unionByName(_search(texts, rows, least))
@@ -175,14 +175,14 @@ def _search(texts: DataFrame, rows: list, least: float) -> DataFrame:
         known: dict = {}
         for batch in batches:
             pairs = [
-                (doc_id, item_ids[number], score)
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
+                (doc_id, text_hash, item_ids[number], score)
+                for doc_id, text, text_hash in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist())
                 for number, score in _matches(seeded.value, text.as_py(), least, known).items()
             ]
-            columns = zip(*pairs) if pairs else ([], [], [])
-            kinds = (pa.int64(), pa.int64(), pa.float64())
+            columns = zip(*pairs) if pairs else ([], [], [], [])
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), kind) for c, kind in zip(columns, kinds)], ["doc_id", "item_id", "score"]
+                [pa.array(list(c), kind) for c, kind in zip(columns, kinds)], ["doc_id", "text_hash", "item_id", "score"]
             )
 
-    return texts.mapInArrow(search, "doc_id long, item_id long, score double")
+    return texts.mapInArrow(search, "doc_id long, text_hash long, item_id long, score double")

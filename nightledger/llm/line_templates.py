@@ -13,13 +13,14 @@ many documents reach are looked at token by token.
 
 Defined results for odd rows: null and empty texts stay as they are; blank lines
 are never dropped; of repeated rows, all but one lose their recurring lines, or
-none if they share an id; rows without an id count as the last documents; an empty
-table gives an empty result; all other columns are kept.
+none if they share an id; different texts with one id, or without any, are documents
+of their own; rows without an id count as the last documents; an empty table gives an
+empty result; all other columns are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.tables import saved
@@ -28,10 +29,16 @@ VARIABLE = "<*>"
 LEADING = 3
 
 
+def _document() -> Column:
+    """A number for each pair of id and text, in the order of the ids."""
+    place = F.coalesce("doc_id", F.lit(2**63 - 1)).cast("decimal(19,0)")
+    return (place * F.lit(2**60) + F.shiftrightunsigned(F.xxhash64("text"), 4)).cast("decimal(38,0)")
+
+
 def _parsed(docs: DataFrame) -> DataFrame:
     """One row per line with a token: the document, place, masked tokens and tree leaf."""
     lines = docs.where(F.col("text").isNotNull()).select(
-        F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "content")
+        _document().alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "content")
     )
     tokens = F.array_remove(F.split("content", r"\s+"), "")
     masked = F.transform(tokens, lambda t: F.when(t.rlike(r"\d"), F.lit(VARIABLE)).otherwise(t))
@@ -87,9 +94,7 @@ def without_recurring_lines(docs: DataFrame, least_documents: int = 10, least_co
     found = recurring_lines(docs, least_documents, least_constant)
     dropped = found.where("doc > first_doc").groupBy("doc").agg(F.collect_set("line").alias("_dropped"))
     # These lines grow with the corpus, so they are never broadcast.
-    joined = docs.join(
-        dropped.withColumnRenamed("doc", "_doc").hint("merge"), F.coalesce(docs["doc_id"], F.lit(2**63 - 1)) == F.col("_doc"), "left"
-    )
+    joined = docs.withColumn("_doc", _document()).join(dropped.withColumnRenamed("doc", "_doc").hint("merge"), "_doc", "left")
     kept = F.filter(F.split("text", "\n"), lambda content, line: ~F.array_contains(F.col("_dropped"), line))
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "n_dropped"]

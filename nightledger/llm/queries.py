@@ -88,9 +88,10 @@ def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and its alignment score."""
-    return decontamination.contaminated(
+    found = decontamination.contaminated(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+    return found.select("doc_id", "item_id", "score")
 
 
 #: Words that mark a host as unwanted; URLs with and without them train the filter.

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from nightledger.llm import byte_bpe, chat_templates, decontamination, line_templates, pseudonyms, token_files, url_filter
 
 DOCS = "doc_id long, text string"
@@ -64,6 +65,20 @@ def test_recurring_templates_stay_in_the_first_document(spark):
     assert "catalogue" not in got[7] and "\n\n" not in got[7][:0]
 
 
+def test_texts_that_share_an_id_are_cut_one_by_one(spark):
+    rows = [(i, "all rights are reserved") for i in range(12)]
+    rows += [(i, text) for i in (None, 20) for text in ("all rights are reserved\nmore", "only here\nall rights are reserved")]
+    got = line_templates.without_recurring_lines(spark.createDataFrame(rows, DOCS)).where("doc_id is null or doc_id = 20")
+    assert sorted((str(r.doc_id), r.text) for r in got.collect()) == [("20", "more"), ("20", "only here"), ("None", "more"), ("None", "only here")]
+
+
+def test_only_the_contaminated_text_without_an_id_is_dropped(spark, tmp_path):
+    item = "seven wizards boil jugs of green tea tonight"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"so {item} then"), (None, "a clean text of its own")], DOCS)
+    assert [r.text for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == ["a clean text of its own"]
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards boil jugs of green tea tonight"
     edited = item.replace("lazy", "sleepy").replace("green ", "")
