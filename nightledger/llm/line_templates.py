@@ -7,6 +7,9 @@ field too.  What remains constant is the line's template.  Templates that recur
 in many documents are boilerplate; each stays in the first document that has it
 and is dropped from all others.
 
+A line that another document has word for word is its own template, the most specific
+one, and recurs from two documents on.
+
 Everything is DataFrame expressions.  Counts are aggregated before they move, so a
 line that a third of all documents share is no hot key.  Only lines of leaves that
 many documents reach are looked at token by token.
@@ -36,14 +39,14 @@ def _document() -> Column:
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    """One row per line with a token: the document, place, masked tokens and tree leaf."""
+    """One row per line with a token: the document, place, hash, masked tokens and tree leaf."""
     lines = docs.where(F.col("text").isNotNull()).select(
         _document().alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "content")
     )
     tokens = F.array_remove(F.split("content", r"\s+"), "")
     masked = F.transform(tokens, lambda t: F.when(t.rlike(r"\d"), F.lit(VARIABLE)).otherwise(t))
     return (
-        lines.select("doc", "line", F.when(F.col("content").rlike(r"\d"), masked).otherwise(tokens).alias("tokens"))
+        lines.select("doc", "line", F.xxhash64(tokens).alias("whole"), F.when(F.col("content").rlike(r"\d"), masked).otherwise(tokens).alias("tokens"))
         .where(F.size("tokens") > 0)
         .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)))
     )
@@ -52,12 +55,17 @@ def _parsed(docs: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame, least_documents: int = 10, least_constant: float = 0.5) -> DataFrame:
     """Lines whose template recurs: ``doc``, ``line`` and the template's ``first_doc``.
 
-    A template recurs if at least ``least_documents`` documents have it and at
-    least the share ``least_constant`` of its tokens is constant.
+    A whole line recurs if two documents have it.  A template with variable fields recurs
+    if at least ``least_documents`` documents have it and at least the share
+    ``least_constant`` of its tokens is constant.  A line that recurs in both ways is
+    there twice.
     """
     lines = _parsed(docs)
+    places = saved(lines.select("doc", "line", "whole", "leaf"), "lines")
+    copied = places.groupBy("whole").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")).where("first_doc < last_doc")
+    copies = places.join(copied, "whole").select("doc", "line", "first_doc")
     busy = (
-        lines.groupBy("leaf", "doc").agg(F.lit(1).alias("one"))
+        places.groupBy("leaf", "doc").agg(F.lit(1).alias("one"))
         .groupBy("leaf").agg(F.count("*").alias("documents"))
         .where(F.col("documents") >= least_documents)
     )
@@ -86,7 +94,7 @@ def recurring_lines(docs: DataFrame, least_documents: int = 10, least_constant:
         .groupBy("leaf", "template").agg(F.count("*").alias("documents"), F.min("doc").alias("first_doc"))
         .where(F.col("documents") >= least_documents)
     )
-    return templates.join(recurring, ["leaf", "template"]).select("doc", "line", "first_doc")
+    return templates.join(recurring, ["leaf", "template"]).select("doc", "line", "first_doc").unionByName(copies)
 
 
 def without_recurring_lines(docs: DataFrame, least_documents: int = 10, least_constant: float = 0.5) -> DataFrame:

@@ -65,11 +65,18 @@ def test_recurring_templates_stay_in_the_first_document(spark):
     assert "catalogue" not in got[7] and "\n\n" not in got[7][:0]
 
 
+def test_equal_lines_recur_from_two_documents_on(spark):
+    same = "Tel 555 123 4567\nthis long passage stands in two documents word for word"  # a made-up number
+    rows = [(1, f"{same}\none"), (2, f"two\n{same}"), (3, "Tel 555 123 9999\nthis long passage stands in one document")]
+    got = {r.doc_id: r.text for r in line_templates.without_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: rows[0][1], 2: "two", 3: rows[2][1]}
+
+
 def test_texts_that_share_an_id_are_cut_one_by_one(spark):
     rows = [(i, "all rights are reserved") for i in range(12)]
-    rows += [(i, text) for i in (None, 20) for text in ("all rights are reserved\nmore", "only here\nall rights are reserved")]
+    rows += [(i, text) for i in (None, 20) for text in (f"all rights are reserved\nmore of {i}", f"only in {i}\nall rights are reserved")]
     got = line_templates.without_recurring_lines(spark.createDataFrame(rows, DOCS)).where("doc_id is null or doc_id = 20")
-    assert sorted((str(r.doc_id), r.text) for r in got.collect()) == [("20", "more"), ("20", "only here"), ("None", "more"), ("None", "only here")]
+    assert sorted((str(r.doc_id), r.text) for r in got.collect()) == [(i, f"{start} {i}") for i in ("20", "None") for start in ("more of", "only in")]
 
 
 def test_only_the_contaminated_text_without_an_id_is_dropped(spark, tmp_path):
