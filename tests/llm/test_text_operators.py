@@ -60,9 +60,10 @@ def test_date_pseudonyms_never_meet(spark):
 def test_recurring_templates_stay_in_the_first_document(spark):
     rows = [(i, f"own line number {'abcdefghijkl'[i]}\nPage {i} of this small catalogue\n\nlast") for i in range(12)]
     docs = spark.createDataFrame([*rows, (50, None), (51, "")], DOCS)
-    got = {r.doc_id: r.text for r in line_templates.without_recurring_lines(docs, least_documents=10, least_constant=0.8).collect()}
+    got = {r.doc_id: r.text for r in line_templates.without_recurring_lines(docs).collect()}
     assert got[0] == rows[0][1] and got[50] is None and got[51] == ""
     assert "catalogue" not in got[7] and "\n\n" not in got[7][:0]
+    assert all(got[i] == f"own line number {'abcdefghijkl'[i]}\n" for i in range(1, 12))
 
 
 def test_equal_lines_recur_from_two_documents_on(spark):
