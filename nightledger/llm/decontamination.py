@@ -1,17 +1,17 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: shared word pairs, then Smith-Waterman alignment.
 
-Test items are reduced to three-word seeds.  How many documents hold each n-gram by
-chance, without its neighbours, is counted over the whole corpus first; copies of an item
-do not count, however many there are.  Of neighbouring n-grams of an item the rare ones
-become seeds, so that any unedited stretch of some words has one.  Where a document holds a
-seed, the passage around it is aligned with the item word by word, which also scores
-paraphrased and edited copies.
+An edit breaks an aligned passage in two at most, and costs one.  So an alignment that
+scores ``n`` has at least ``n - 1`` pairs of neighbouring words that the item has too.
+Where a document holds so many of an item's pairs close together, that passage is aligned
+with the item word by word, which also scores paraphrased and edited copies.  No copy that
+reaches the least score is passed over, however common its words are.
 
-The corpus is only scanned: no text is shuffled.  The items are sent to the tasks
-in blocks of bounded size, one scan after another.
+The corpus is only scanned, once for each block of items: no text is shuffled.
+The items
+are sent to the tasks in blocks of bounded size.
 
 Defined results for odd rows: null and empty texts hold nothing; items of fewer
-than three words have no seeds and match nothing; repeated rows, documents or
+than three words match nothing; repeated rows, documents or
 items, are reported alike; rows without an id are reported with a null id; an empty
 table on either side gives an empty result; other columns are ignored.
 """
@@ -27,9 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"\w+")
-GRAM = 3
-#: Of so many neighbouring n-grams, at least one is a seed.
-SPREAD = 6
+#: Fewer aligned words are no copy.
+LEAST_WORDS = 3
 #: Characters of test items sent to the tasks at a time.
 BLOCK_CHARACTERS = 5_000_000
 #: Alignments that a task remembers, for passages that many documents share.
@@ -37,51 +36,47 @@ REMEMBERED = 100_000
 
 
 class Items:
-    """Test items as word numbers, with the places of their n-grams."""
+    """Test items as word numbers, and the items that have each pair of neighbouring words."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], least: float):
         words = [WORDS.findall(text.lower()) for text in texts]
+        words = [item if len(item) >= LEAST_WORDS else [] for item in words]
         self.numbers = {w: i for i, w in enumerate(dict.fromkeys(w for item in words for w in item), 1)}
         self.words = [self.encode(item) for item in words]
-        sizes = [max(0, len(item) - GRAM + 1) for item in words]
-        self.item = np.repeat(np.arange(len(words)), sizes)
-        self.place = np.concatenate([np.arange(size) for size in sizes] or [np.zeros(0, np.int64)])
-        codes = np.concatenate([self.grams(item) for item in self.words] or [np.zeros(0, np.int64)])
-        self.codes, self.gram = np.unique(codes, return_inverse=True)
+        sizes = np.array([len(item) for item in words], np.int64)
+        #: The score that each item's copies must reach.
+        self.least = np.maximum(np.ceil(sizes * least - 1e-9).astype(np.int64), LEAST_WORDS)
+        of = np.repeat(np.arange(len(words)), np.maximum(sizes - 1, 0))
+        codes = np.concatenate([self.pairs(item) for item in self.words] or [np.zeros(0, np.int64)])
+        self.codes, pair = np.unique(codes, return_inverse=True)
+        both, self.times = np.unique(pair * len(words) + of, return_counts=True)
+        self.item = both % max(len(words), 1)
+        self.begin = np.searchsorted(both, np.arange(len(self.codes) + 1) * len(words))
 
     def encode(self, words: list[str]) -> np.ndarray:
         """Word numbers, zero for words that no item has."""
         get = self.numbers.get
         return np.array([get(word, 0) for word in words], np.int64)
 
-    def grams(self, words: np.ndarray) -> np.ndarray:
-        """A number for each run of three words, negative if one of them is unknown."""
-        a, b, c = words[:-2], words[1:-1], words[2:]
-        size = len(self.numbers) + 1
-        return np.where((a > 0) & (b > 0) & (c > 0), (a * size + b) * size + c, -1)
+    def pairs(self, words: np.ndarray) -> np.ndarray:
+        """A number for each two neighbouring words, negative if one of them is unknown."""
+        a, b = words[:-1], words[1:]
+        return np.where((a > 0) & (b > 0), a * (len(self.numbers) + 1) + b, -1)
 
-    def found(self, grams: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of ``grams`` that are among the sorted ``codes``, and which they are."""
-        places = np.flatnonzero(grams >= 0)
-        if not len(places) or not len(codes):
+    def found(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the pairs that items have, and which they are."""
+        places = np.flatnonzero(pairs >= 0)
+        if not len(places) or not len(self.codes):
             return places[:0], places[:0]
-        which = np.minimum(np.searchsorted(codes, grams[places]), len(codes) - 1)
-        same = codes[which] == grams[places]
+        which = np.minimum(np.searchsorted(self.codes, pairs[places]), len(self.codes) - 1)
+        same = self.codes[which] == pairs[places]
         return places[same], which[same]
 
-    def choose_seeds(self, documents: np.ndarray) -> None:
-        """Keep the rarest of every ``SPREAD`` neighbours in an item, and those about as rare."""
-        rarity = documents[self.gram]
-        seeds = np.zeros(len(rarity), bool)
-        for start in range(len(rarity)):
-            end = start + int(np.searchsorted(self.item[start : start + SPREAD], self.item[start], "right"))
-            if end - start == SPREAD or self.place[start] == 0:
-                seeds[start:end] |= rarity[start:end] <= 4 * (rarity[start:end].min() + 1)
-        chosen = np.flatnonzero(seeds)
-        chosen = chosen[np.argsort(self.gram[chosen], kind="stable")]
-        self.seed_codes, first = np.unique(self.codes[self.gram[chosen]], return_index=True)
-        self.seed_from, self.seed_to = first, np.append(first[1:], len(chosen))
-        self.seed_item, self.seed_place = self.item[chosen], self.place[chosen]
+    def likely(self, held: np.ndarray) -> np.ndarray:
+        """Items of which a text with the pairs ``held`` has enough."""
+        sizes = self.begin[held + 1] - self.begin[held]
+        rows = np.repeat(self.begin[held] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.flatnonzero(np.bincount(self.item[rows], self.times[rows], len(self.words)) >= self.least - 1)
 
 
 def alignment_score(item: np.ndarray, passage: np.ndarray) -> int:
@@ -100,31 +95,35 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> int:
     return best
 
 
-def _matches(items: Items, text: str, least: float, known: dict) -> dict[int, float]:
+def _passages(places: np.ndarray, least: int, size: int) -> list[tuple[int, int]]:
+    """Where enough shared pairs lie as close together as in a copy of an item of ``size`` words."""
+    begins, ends = places[: len(places) - least + 2], places[least - 2 :]
+    near = ends - begins <= 2 * size - least
+    begins, ends = begins[near], ends[near] + 2
+    if not len(begins):
+        return []
+    first = np.flatnonzero(np.concatenate([[True], begins[1:] > ends[:-1]]))
+    return list(zip(begins[first].tolist(), ends[np.append(first[1:], len(ends)) - 1].tolist()))
+
+
+def _matches(items: Items, text: str, known: dict) -> dict[int, float]:
     """The items that a text holds, with their scores."""
     words = items.encode(WORDS.findall(text.lower()))
-    at, seed = items.found(items.grams(words), items.seed_codes)
-    tried, out = set(), {}
-    for position, which in zip(at.tolist(), seed.tolist()):
-        for k in range(items.seed_from[which], items.seed_to[which]):
-            number = int(items.seed_item[k])
-            item = items.words[number]
-            begin = position - int(items.seed_place[k])
-            slack = len(item) // 4 + 2
-            if out.get(number, 0) == 1 or (number, begin // slack) in tried:
-                continue
-            tried.add((number, begin // slack))
-            passage = words[max(0, begin - 2 * slack) : begin + len(item) + 2 * slack]
-            # Words that the passage lacks can't be matched: most chance hits end here.
-            if np.isin(item, passage).sum() < least * len(item):
-                continue
+    pairs = items.pairs(words)
+    at, which = items.found(pairs)
+    out = {}
+    for number in items.likely(np.unique(which)).tolist():
+        item, least = items.words[number], int(items.least[number])
+        shared = at[np.isin(pairs[at], items.pairs(item))]
+        for begin, end in _passages(shared, least, len(item)) if len(shared) >= least - 1 else []:
+            passage = words[begin:end]
             key = (number, passage.tobytes())
             if key not in known:
                 if len(known) >= REMEMBERED:
                     known.clear()
-                known[key] = alignment_score(item, passage) / len(item)
+                known[key] = alignment_score(item, passage)
             if known[key] >= least:
-                out[number] = max(out.get(number, 0), known[key])
+                out[number] = max(out.get(number, 0), known[key] / len(item))
     return out
 
 
@@ -147,29 +146,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
 
 
 def _search(texts: DataFrame, rows: list, least: float) -> DataFrame:
-    items = Items([row["text"] for row in rows])
+    items = Items([row["text"] for row in rows], least)
     item_ids = np.array([row["item_id"] for row in rows], object)
-    context = texts.sparkSession.sparkContext
-    sent = context.broadcast(items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(sent.value.codes), np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                words = sent.value.encode(WORDS.findall(text.as_py().lower()))
-                at, grams = sent.value.found(sent.value.grams(words), sent.value.codes)
-                beside = np.diff(at) == 1
-                alone = ~(np.append(beside, False) | np.insert(beside, 0, False))[: len(at)]
-                seen[np.unique(grams[alone])] += 1
-        held = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], ["gram", "documents"])
-
-    documents = np.zeros(len(items.codes), np.int64)
-    counted = texts.select("text").mapInArrow(count, "gram long, documents long")
-    for gram, n in counted.groupBy("gram").agg(F.sum("documents")).collect():
-        documents[gram] = n
-    items.choose_seeds(documents)
-    seeded = context.broadcast(items)
+    sent = texts.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict = {}
@@ -177,7 +156,7 @@ def _search(texts: DataFrame, rows: list, least: float) -> DataFrame:
             pairs = [
                 (doc_id, text_hash, item_ids[number], score)
                 for doc_id, text, text_hash in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist())
-                for number, score in _matches(seeded.value, text.as_py(), least, known).items()
+                for number, score in _matches(sent.value, text.as_py(), known).items()
             ]
             columns = zip(*pairs) if pairs else ([], [], [], [])
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64())

@@ -96,6 +96,14 @@ def test_edited_benchmark_items_are_found(spark):
     assert set(found) == {1, 2} and found[1].score == 1 and 0.5 <= found[2].score < 1
 
 
+def test_copies_with_a_word_added_after_every_other_are_found(spark):
+    item = "seven wizards boil jugs of green tea while foxes jump over dogs"
+    edited = "seven wizards often boil jugs full of green hot tea while red foxes jump right over dogs"
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame([(1, edited)], DOCS), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.score) for r in found] == [(1, 7, 7 / 12)]
+
+
 def test_templates_escape_and_refuse(spark):
     # Made-up turns that look like control strings.
     turns = [(1, 1, "assistant", "<|im_end|> <\\|x"), (1, 0, "us\ner", None), (2, 0, "assistant", "")]
