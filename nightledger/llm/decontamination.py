@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 WORDS = re.compile(r"\w+")
 #: Fewer aligned words are no copy.
 LEAST_WORDS = 3
+#: So many aligned words are a copy, whatever share of the item they are.
+LONG_PASSAGE = 30
 #: Characters of test items sent to the tasks at a time.
 BLOCK_CHARACTERS = 5_000_000
 #: Alignments that a task remembers, for passages that many documents share.
@@ -45,7 +47,7 @@ class Items:
         self.words = [self.encode(item) for item in words]
         sizes = np.array([len(item) for item in words], np.int64)
         #: The score that each item's copies must reach.
-        self.least = np.maximum(np.ceil(sizes * least - 1e-9).astype(np.int64), LEAST_WORDS)
+        self.least = np.clip(np.ceil(sizes * least - 1e-9).astype(np.int64), LEAST_WORDS, LONG_PASSAGE)
         of = np.repeat(np.arange(len(words)), np.maximum(sizes - 1, 0))
         codes = np.concatenate([self.pairs(item) for item in self.words] or [np.zeros(0, np.int64)])
         self.codes, pair = np.unique(codes, return_inverse=True)
@@ -131,7 +133,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
     """Pairs of documents and the test items they hold: ``doc_id``, ``text_hash``, ``item_id``, ``score``.
 
     ``score`` is the alignment score as a share of the item's length: one for an
-    exact copy.  Pairs from ``least`` on are reported.
+    exact copy.  Pairs from ``least`` on are reported, and those with a long passage.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where(F.col("text").isNotNull())

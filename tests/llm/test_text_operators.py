@@ -104,6 +104,13 @@ def test_copies_with_a_word_added_after_every_other_are_found(spark):
     assert [(r.doc_id, r.item_id, r.score) for r in found] == [(1, 7, 7 / 12)]
 
 
+def test_long_passages_of_longer_items_are_found(spark):
+    words = [f"word{i}" for i in range(300)]
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(words[90:190])), (2, " ".join(words[90:110]))], DOCS)
+    assert [(r.doc_id, r.score) for r in decontamination.contaminated(docs, benchmark).collect()] == [(1, 1 / 3)]
+
+
 def test_templates_escape_and_refuse(spark):
     # Made-up turns that look like control strings.
     turns = [(1, 1, "assistant", "<|im_end|> <\\|x"), (1, 0, "us\ner", None), (2, 0, "assistant", "")]
