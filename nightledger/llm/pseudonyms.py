@@ -26,7 +26,13 @@ LETTERS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 ROUNDS = 6
 
 EMAIL = r"[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]\d{3}[ -]?\d{4}"
+#: With a country code, in any grouping; or an area code in brackets, with a leading zero or of three digits.
+PHONE = (
+    r"(?:\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]\d{3}[ -]?\d{4}"
+    r"|\+\d(?:(?![ -]\d{4}-\d\d-\d\d)[ ./-]?\(?\d\)?){7,14}"
+    r"|(?:\(\d{2,5}\)[ -]?|0\d{1,4}[ /-])\d{3,4}[ -]?\d{3,5}(?![ -]?\d)"
+    r"|\d{3}([ .-])\d{3}\1\d{4}(?![ -]?\d))"
+)
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 DAY_FIRST_DATE = r"\d{2}([./])\d{2}\1\d{4}"
@@ -108,10 +114,42 @@ def card_pseudonym(value: Column, key: str) -> Column:
     return F.when(_luhn_sum(digits, 1) % 10 == 0, check)
 
 
+def cards_replaced(value: Column, key: str) -> Column:
+    """The digit groups with every card number among them replaced.
+
+    Other numbers may stand beside a card, such as its expiry date.  Of overlapping
+    groups with a right check digit, those nearest to 16 digits are the card.
+    """
+
+    def n_digits(part: Column) -> Column:
+        return F.length(F.regexp_replace(part, "[^0-9]", ""))
+
+    groups = F.split(value, "[ -]")
+    places = F.sequence(F.lit(1), F.size(groups))
+
+    def part(first: Column, last: Column) -> Column:
+        begin = F.aggregate(F.slice(groups, F.lit(1), first - 1), F.lit(1), lambda at, g: at + F.length(g) + 1)
+        end = F.aggregate(F.slice(groups, F.lit(1), last), F.lit(0), lambda at, g: at + F.length(g) + 1)
+        text = value.substr(begin, end - begin)
+        return F.struct(F.abs(n_digits(text) - 16).alias("unlike"), begin.alias("begin"), text.alias("text"))
+
+    parts = F.flatten(F.transform(places, lambda a: F.transform(F.filter(places, lambda b: b >= a), lambda b: part(a, b))))
+    likely = F.array_sort(F.filter(parts, lambda p: n_digits(p["text"]).between(13, 19)))
+
+    def replaced(now: Column, p: Column) -> Column:
+        free = now.substr(p["begin"], F.length(p["text"])) == p["text"]
+        return F.when(free, F.overlay(now, F.coalesce(card_pseudonym(p["text"], key), p["text"]), p["begin"])).otherwise(now)
+
+    return F.aggregate(likely, value, replaced)
+
+
 def date_pseudonym(value: Column, key: str) -> Column:
     """Another date of the same century, written alike; null if the date does not exist."""
     mark = F.regexp_extract(value, r"([./])", 1)
-    plain = F.regexp_replace(value, r"(\d\d)[./](\d\d)[./](\d{4})", "$3-$2-$1")
+    parts = r"(\d\d)[./](\d\d)[./](\d{4})"
+    read = F.try_to_date(F.regexp_replace(value, parts, "$3-$2-$1"), "yyyy-MM-dd")
+    # What is no date with the day first may be one with the month first.
+    month_first = F.try_to_date(F.regexp_replace(value, parts, "$3-$1-$2"), "yyyy-MM-dd")
 
     def other(day: Column) -> Column:
         century = F.floor((F.year(day) - 1) / 100).cast("int")
@@ -123,10 +161,11 @@ def date_pseudonym(value: Column, key: str) -> Column:
         pair = permuted_pair(F.floor(place / columns), place % columns, (rows, columns), key)
         return _let(pair, lambda p: F.date_add(start, (p["l"] * columns + p["r"]).cast("int")))
 
-    moved = _let(F.try_to_date(plain, "yyyy-MM-dd"), lambda day: F.when(day.isNotNull() & (F.year(day) > 0), other(day)))
+    moved = _let(F.coalesce(read, month_first), lambda day: F.when(day.isNotNull() & (F.year(day) > 0), other(day)))
     text = F.date_format(moved, "yyyy-MM-dd")
     day_first = F.concat(text.substr(9, 2), mark, text.substr(6, 2), mark, text.substr(1, 4))
-    return F.when(mark == "", text).otherwise(day_first)
+    other_order = F.concat(text.substr(6, 2), mark, text.substr(9, 2), mark, text.substr(1, 4))
+    return F.when(mark == "", text).when(read.isNull(), other_order).otherwise(day_first)
 
 
 def address_pseudonym(value: Column, key: str) -> Column:
@@ -151,16 +190,16 @@ def address_pseudonym(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The replacement of one found value, or the value itself if it is not valid."""
     at = F.instr(value, "@")
-    code = F.length(F.regexp_extract(value, r"^\+\d+", 0))
+    code = F.length(F.regexp_extract(value, r"^(?:\+\d{1,3}|\(?0)", 0))
     known = (
         F.when(
             at > 0,
             F.concat(permuted_characters(value.substr(F.lit(1), at - 1), key, [DIGITS, *LETTERS]), value.substr(at, F.length(value))),
         )
-        .when(code > 0, F.concat(value.substr(F.lit(1), code), permuted_characters(value.substr(code + 1, F.length(value)), key, [DIGITS])))
+        .when(value.rlike(f"^{PHONE}$"), F.concat(value.substr(F.lit(1), code), permuted_characters(value.substr(code + 1, F.length(value)), key, [DIGITS])))
         .when(value.rlike(f"^{ADDRESS}$"), address_pseudonym(value, key))
         .when(value.rlike(f"^(?:{ISO_DATE}|{DAY_FIRST_DATE})$"), date_pseudonym(value, key))
-        .when(value.rlike(f"^{CARD}$"), card_pseudonym(value, key))
+        .when(value.rlike(f"^{CARD}$"), cards_replaced(value, key))
         .when(value.rlike(f"^{HEX_KEY}$"), permuted_characters(value, key, ["0123456789abcdef"]))
     )
     return F.coalesce(known, value)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -51,6 +52,18 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert (got[1].n_replaced, got[3].text, got[4].text) == (5, None, "")
 
 
+def test_cards_beside_other_numbers_phone_groupings_and_month_first_dates(spark):
+    # Made-up personal data; only the last two values are none.
+    values = ["4111 1111 1111 1111 12/27", "4111111111111111 123", "+49 151 23456789", "+44 20 7946 0958", "(555) 123-4567",
+              "555-123-4567", "020 7946 0958", "+14155550123", "12/31/1985", "4111 1111 1111 1112", "31/31/1985"]
+    docs = spark.createDataFrame(list(enumerate(values)), DOCS)
+    got = [r.text for r in sorted(pseudonyms.pseudonymised(docs, "key").collect(), key=lambda r: r.doc_id)]
+    assert [new != old for new, old in zip(got, values)] == [True] * 9 + [False] * 2
+    assert [re.sub(r"\d", "0", new) for new in got] == [re.sub(r"\d", "0", old) for old in values]
+    assert got[0].endswith(" 12/27") and got[1].endswith(" 123") and "1111 1111" not in got[0]
+    assert got[2].startswith("+49 ") and got[6].startswith("0")
+
+
 def test_date_pseudonyms_never_meet(spark):
     days = spark.range(36525).selectExpr("cast(date_add(date'1901-01-01', cast(id as int)) as string) as day")
     moved = days.select(pseudonyms.date_pseudonym(days["day"], "key").alias("other"))
