@@ -24,6 +24,7 @@ from nightledger.llm import (
     line_templates,
     outliers,
     pseudonyms,
+    ranked_search,
     repeats,
     simhash,
     token_files,
@@ -142,3 +143,8 @@ def long_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document earlier ones hold in 50-byte strings, and what remains."""
     cut = repeats.without_repeats(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, with their scores."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)
