@@ -38,7 +38,7 @@ NO_ID = np.iinfo(np.int64).min
 #: Postings in a block, the part of a list that is decompressed at once.
 BLOCK = 128
 #: Occurrences of terms, and documents, at which a shard is closed.
-SHARD_TERMS, SHARD_DOCS = 6_000_000, 60_000
+SHARD_TERMS, SHARD_DOCS = 2_000_000, 60_000
 #: Bytes of query text that are searched for in one pass over the index.
 QUERY_BYTES = 4_000_000
 
@@ -267,7 +267,7 @@ def _search_block(index: DataFrame, block: list, totals: tuple[int, int], k: int
     spark = index.sparkSession
     n_docs = totals[0]
     terms = spark.createDataFrame([(bytearray(t),) for t in sorted({t for _, q in block for t in q})], "term binary")
-    lists = index.join(terms, "term", "left_semi")
+    lists = index.join(F.broadcast(terms), "term", "left_semi")  # at most QUERY_BYTES
     holding = {bytes(r.term): r.df for r in lists.groupBy("term").agg(F.sum("n_docs").alias("df")).collect()}
     weight = {t: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1))) for t, df in holding.items()}
     weighted = [{t: n * weight[t] for t, n in query.items() if t in weight} for _, query in block]
