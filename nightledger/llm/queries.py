@@ -29,6 +29,7 @@ from nightledger.llm import (
     simhash,
     token_files,
     url_filter,
+    warc,
 )
 from nightledger.llm.tables import read_table
 
@@ -148,3 +149,16 @@ def long_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that match each benchmark item best, with their scores."""
     return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Length, digest and kind of every page's record in freshly written WARC archives."""
+    target = storage.job_dir(spark, "archives")
+    pages = read_table(spark, folder, "pages").select(
+        F.col("page_id").alias("id"), F.col("url").alias("target"), F.encode("html", "UTF-8").alias("payload")
+    )
+    warc.write_archives(warc.with_revisits(pages), target)
+    return warc.read_archives(spark, target).select(
+        F.col("id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), "refers_to",
+    )
