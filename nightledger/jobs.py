@@ -22,7 +22,7 @@ from nightledger.functions import text
 from nightledger.functions import conversions
 from nightledger.functions.conversions import utc_date
 from nightledger.operators import quality, tables, temporal
-from nightledger.plans import analytics, build, incremental, models, staging
+from nightledger.plans import analytics, build, incremental, models, staging, stays, trends
 from nightledger.plans import checks as declared
 from nightledger.sources import publish_view, read_source, read_sources
 from nightledger.streaming import jobs as streams
@@ -621,6 +621,35 @@ def calendar_change_events(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def bookable_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shortest and longest stay a guest can book from each possible check-in night."""
+    return stays.bookable_stays(_current_calendar(spark, source_dir))
+
+
+def stranded_nights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of open nights that no bookable stay covers, with their asking price."""
+    return stays.stranded_nights(_current_calendar(spark, source_dir))
+
+
+def booking_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nights and revenue on the books per month after each calendar delivery."""
+    return trends.booking_pace(
+        read_source(spark, "listing_calendar", source_dir), read_source(spark, "calendar_updates", source_dir)
+    )
+
+
+def review_score_drift(spark: SparkSession, source_dir: str, threshold: float = 0.25) -> DataFrame:
+    """Listings whose review mean to date moves by more than a threshold within a month."""
+    stg = _staged(spark, source_dir)
+    return trends.review_score_drift(stg["stg_calendar"], stg["stg_generated_reviews"], threshold)
+
+
+def amenity_gain_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occupancy and revenue per night before and after listings gain each amenity."""
+    changes = staging.stage_amenity_changes(read_source(spark, "amenities_changelog", source_dir))
+    return trends.amenity_gain_effect(read_source(spark, "listing_calendar", source_dir), changes)
+
+
 # ---------------------------------------------------------------- streams
 
 def calendar_updates_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

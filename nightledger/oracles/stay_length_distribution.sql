@@ -1,7 +1,7 @@
 -- Stays and their revenue per month of the first night and stay length in nights.
 WITH booked AS (
     SELECT DISTINCT listing_id, reservation_id, date, price FROM listing_calendar
-    WHERE reservation_id IS NOT NULL AND reservation_id NOT IN ('NULL', 'null', '')
+    WHERE reservation_id IS NOT NULL AND reservation_id <> 'NULL'
 ),
 stays AS (
     SELECT listing_id, reservation_id, min(date) AS first_night, count(DISTINCT date) AS nights,

@@ -39,13 +39,12 @@ def calendar_gaps(calendar: DataFrame) -> DataFrame:
 def reservation_stays(calendar: DataFrame) -> DataFrame:
     """Booked nights grouped into stays by listing and reservation code.
 
-    Codes that are NULL, ``NULL``, ``null`` or empty are not bookings.
+    A night is booked by the rule that revenue follows, so ``null`` and the empty text
+    are codes like any other.
     Repeated rows count once: nights are distinct dates and revenue sums the
     distinct (date, price) pairs with a price.
     """
-    booked = calendar.where(
-        F.col("reservation_id").isNotNull() & ~F.col("reservation_id").isin("NULL", "null", "")
-    )
+    booked = calendar.where(is_booked("reservation_id"))
     pairs = booked.select("listing_id", "reservation_id", "date", "price").distinct()
     per_night = pairs.groupBy("listing_id", "reservation_id", "date").agg(F.sum("price").alias("_rev"))
     return per_night.groupBy("listing_id", "reservation_id").agg(

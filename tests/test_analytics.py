@@ -42,11 +42,13 @@ def test_reservation_stays_count_distinct_nights_and_prices(spark):
     ]
     got = sorted(tuple(r) for r in analytics.reservation_stays(_cal(spark, rows)).collect())
     assert got == [
+        (1, "", d("2024-01-06"), d("2024-01-06"), 1, 90.0),
         (1, "R1", d("2024-01-01"), d("2024-01-03"), 3, 330.0),
+        (1, "null", d("2024-01-05"), d("2024-01-05"), 1, 90.0),
         (2, "R1", d("2024-01-01"), d("2024-01-01"), 1, 50.0),
     ]
     lengths = sorted(tuple(r) for r in analytics.stay_length_distribution(_cal(spark, rows)).collect())
-    assert lengths == [(d("2024-01-01"), 1, 1, 50.0), (d("2024-01-01"), 3, 1, 330.0)]
+    assert lengths == [(d("2024-01-01"), 1, 3, 230.0), (d("2024-01-01"), 3, 1, 330.0)]
 
 
 def test_validity_ranges_share_instants_and_skip_unknown_times(spark):
