@@ -22,7 +22,7 @@ from nightledger.functions import text
 from nightledger.functions import conversions
 from nightledger.functions.conversions import utc_date
 from nightledger.operators import quality, tables, temporal
-from nightledger.plans import analytics, build, incremental, models, staging, stays, trends
+from nightledger.plans import analytics, build, incremental, models, quarantine, schedule, staging, stays, trends
 from nightledger.plans import checks as declared
 from nightledger.sources import publish_view, read_source, read_sources
 from nightledger.streaming import jobs as streams
@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 NIGHT = schemas.FACT_KEYS
 LOOKBACK_AS_OF = dt.date(2025, 4, 7)
 LOOKBACK_DAYS = 7
+#: The daily runs, at 06:00 UTC, in which the sample's deliveries arrive.
+RUNS = [dt.datetime(2025, 3, 31, 6, tzinfo=dt.timezone.utc) + dt.timedelta(days=n) for n in range(9)]
 FRESHNESS_AS_OF = dt.datetime(2025, 4, 8, 6, 0, 0, tzinfo=dt.timezone.utc)
 
 
@@ -54,6 +56,11 @@ def _enriched(stg: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _fact_without_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact for reports that do not use the review mean; the reviews are not read."""
+    return _fact({**_staged(spark, source_dir), "stg_generated_reviews": None}).drop("avg_review_score")
+
+
 def _spine(stg: dict[str, DataFrame]) -> DataFrame:
     # Repeated nights are fine: the sweep groups the spine itself.
     return stg["stg_calendar"].select(*NIGHT)
@@ -383,6 +390,23 @@ def update_batches_replay(spark: SparkSession, source_dir: str, target: str | No
     return tables.read_table(spark, path)
 
 
+def scheduled_daily_runs(
+    spark: SparkSession, source_dir: str, target: str | None = None, full_refresh: bool = False
+) -> DataFrame:
+    """Nine daily runs on one stored fact; returns the log of what each one changed.
+
+    The fact and its log stay at ``target``: repeated runs change nothing there.  With
+    ``full_refresh`` the fact is rebuilt first, with the deliveries taken so far.
+    """
+    path = target or storage.job_dir(spark, "scheduled_daily_runs") + "/fct_listing_day"
+    raw, updates = read_sources(spark, source_dir), read_source(spark, "calendar_updates", source_dir)
+    if full_refresh or not tables.table_exists(spark, path):
+        schedule.rebuild(spark, path, raw)
+    for run_at in RUNS:
+        schedule.scheduled_run(spark, path, raw, updates, run_at)
+    return schedule.run_log(spark, path)
+
+
 def fact_drift_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nights where the look-back-merged fact differs from a full rebuild."""
     stored = tables.read_table(spark, _stored_after_lookback(spark, source_dir, "fact_drift_audit"))
@@ -464,7 +488,7 @@ def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_expression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched nights whose maximum stay is below the minimum stay."""
-    enriched = _enriched(_staged(spark, source_dir))
+    enriched = _enriched({**_staged(spark, source_dir), "stg_generated_reviews": None})
     return quality.expression_is_true(enriched, declared.STAY_RULE).select(
         "listing_id", "date", "minimum_nights", "maximum_nights"
     )
@@ -474,14 +498,17 @@ def check_equal_rowcount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the merged fact and of the enriched current calendar."""
     fact = tables.read_table(spark, _stored_after_merge(spark, source_dir, "check_equal_rowcount"))
     stg = staging.stage_all({**read_sources(spark, source_dir), "listing_calendar": _current_calendar(spark, source_dir)})
-    counts = quality.equal_rowcount(fact, _enriched(stg))
+    counts = quality.equal_rowcount(fact, _enriched({**stg, "stg_generated_reviews": None}))
     return counts.select(F.col("count_a").alias("count_fact"), F.col("count_b").alias("count_enriched"), "failures")
 
 
 def duplicate_update_keys_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nights that several rebuilt update rows would write."""
     raw = read_sources(spark, source_dir)
-    rows = incremental.delivery_update_rows(raw, read_source(spark, "calendar_updates", source_dir))
+    delivered = incremental.latest_deliveries(read_source(spark, "calendar_updates", source_dir))
+    stg = staging.stage_all({**raw, "listing_calendar": delivered.select(*incremental.CALENDAR_RAW)})
+    # Reviews never repeat a night, so the largest source is not read.
+    rows = _fact({**stg, "stg_generated_reviews": None}, few_listings=True)
     return tables.duplicate_keys(rows, NIGHT)
 
 
@@ -500,18 +527,10 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     the fully refreshed stored fact."""
     raw = read_sources(spark, source_dir)
     stage = build.staging_layer(raw)
-    inter = build.intermediate_layer(stage.frames, persist=True)
-    try:
-        path = storage.job_dir(spark, "check_suite") + "/fct_listing_day"
-        tables.write_table(
-            models.fact_from_enriched(inter.frames["int_listing_calendar_enriched"]), path,
-            cluster_by=NIGHT, partition_of="date",
-        )
-        frames = {**stage.frames, **inter.frames, "fct_listing_day": tables.read_table(spark, path)}
-        rows = quality.run_checks(frames, declared.ALL_CHECKS).collect()
-    finally:
-        inter.release()
-    return spark.createDataFrame(rows, quality.REPORT_SCHEMA)
+    path = storage.job_dir(spark, "check_suite") + "/fct_listing_day"
+    inter = build.intermediate_layer(stage.frames, path + ".enriched")
+    mart = build.mart_layer(spark, inter.frames[build.ENRICHED], path, full_refresh=True)
+    return _union([stage.report, inter.report, mart.report])
 
 
 def staging_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -522,12 +541,36 @@ def staging_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def intermediate_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the intermediate views and run the 12 intermediate checks."""
     stage = build.staging_layer(read_sources(spark, source_dir))
-    inter = build.intermediate_layer(stage.frames, persist=True)
-    try:
-        rows = inter.report.collect()
-    finally:
-        inter.release()
-    return spark.createDataFrame(rows, quality.REPORT_SCHEMA)
+    copy = storage.job_dir(spark, "intermediate_layer_build") + "/enriched"
+    return build.intermediate_layer(stage.frames, copy).report
+
+
+def stored_mart_checks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The 5 mart checks on the stored fact at ``target`` as it stands, which they only read.
+
+    Without a target they check the fact that ``merge_upsert`` leaves.
+    """
+    path = target or _stored_after_merge(spark, source_dir, "stored_mart_checks")
+    raw = {**read_sources(spark, source_dir), "listing_calendar": _current_calendar(spark, source_dir)}
+    # Only the rows of the enriched calendar count here, and reviews never repeat one.
+    enriched = _enriched({**staging.stage_all(raw), "stg_generated_reviews": None})
+    return build.mart_checks(tables.read_table(spark, path), enriched)
+
+
+def quarantined_fact_build(
+    spark: SparkSession, source_dir: str, target: str | None = None, full_refresh: bool = False
+) -> DataFrame:
+    """The daily build on the source rows that break no check; returns the stored fact.
+
+    ``<fact>.sources`` keeps the other rows, with the checks they break.  Of several
+    changes on one day only the latest applies, so each night has one row.
+    """
+    path = target or storage.job_dir(spark, "quarantined_fact_build") + "/fct_listing_day"
+    remaining = quarantine.set_aside(spark, read_sources(spark, source_dir), path + ".sources")
+    report = build.gated_build(spark, remaining, path, full_refresh, ties="latest").collect()
+    if failed := quality.failed(report):
+        raise RuntimeError(f"the remaining rows break checks: {failed}")
+    return tables.read_table(spark, path)
 
 
 def gated_build(
@@ -561,27 +604,27 @@ def stay_length_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def listing_month_occupancy_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly occupancy and revenue per listing from the fact."""
-    return analytics.listing_month_occupancy_revenue(listing_day_fact(spark, source_dir))
+    return analytics.listing_month_occupancy_revenue(_fact_without_scores(spark, source_dir))
 
 
 def neighborhood_day_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily supply, bookings, revenue and mean price per neighborhood."""
-    return analytics.neighborhood_day_summary(listing_day_fact(spark, source_dir))
+    return analytics.neighborhood_day_summary(_fact_without_scores(spark, source_dir))
 
 
 def host_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listings, nights, booked nights and revenue per host."""
-    return analytics.host_revenue_summary(listing_day_fact(spark, source_dir))
+    return analytics.host_revenue_summary(_fact_without_scores(spark, source_dir))
 
 
 def host_portfolio_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listings offered, nights booked and revenue per host and night."""
-    return analytics.host_portfolio_daily(listing_day_fact(spark, source_dir))
+    return analytics.host_portfolio_daily(_fact_without_scores(spark, source_dir))
 
 
 def amenity_flag_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nights and revenue by each amenity flag's value."""
-    return analytics.amenity_flag_revenue_summary(listing_day_fact(spark, source_dir))
+    return analytics.amenity_flag_revenue_summary(_fact_without_scores(spark, source_dir))
 
 
 def amenity_validity_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -601,12 +644,12 @@ def listing_review_reconciliation(spark: SparkSession, source_dir: str) -> DataF
 
 def approx_price_quantiles_by_neighborhood(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile nightly price per neighborhood and month."""
-    return analytics.approx_price_quantiles(listing_day_fact(spark, source_dir))
+    return analytics.approx_price_quantiles(_fact_without_scores(spark, source_dir))
 
 
 def approx_distinct_booked_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct booked listings per neighborhood and month."""
-    return analytics.approx_distinct_booked_listings(listing_day_fact(spark, source_dir))
+    return analytics.approx_distinct_booked_listings(_fact_without_scores(spark, source_dir))
 
 
 def approx_top_reviewed_listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -651,34 +694,36 @@ def amenity_gain_effect(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streams
+# With a ``target`` folder, a stream keeps its table and progress there, and a later call
+# goes on from where the last one ended.
 
-def calendar_updates_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def calendar_updates_stream_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Stream the deliveries into a table of the latest version of each night."""
-    base = storage.job_dir(spark, "calendar_updates_stream")
+    base = target or storage.job_dir(spark, "calendar_updates_stream")
     q = streams.calendar_updates_upsert(spark, source_dir, base + "/calendar_current", base + "/_checkpoint")
     q.awaitTermination()
     return tables.read_table(spark, base + "/calendar_current")
 
 
-def reviews_stream_running_score(spark: SparkSession, source_dir: str) -> DataFrame:
+def reviews_stream_running_score(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Stream the reviews into per-listing totals."""
-    base = storage.job_dir(spark, "reviews_stream_totals")
+    base = target or storage.job_dir(spark, "reviews_stream_totals")
     q = streams.review_totals(spark, source_dir, base + "/review_totals", base + "/_checkpoint")
     q.awaitTermination()
     return tables.read_table(spark, base + "/review_totals")
 
 
-def amenity_changes_stream_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+def amenity_changes_stream_latest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Stream the change log into each listing's current amenity list."""
-    base = storage.job_dir(spark, "amenity_changes_stream")
+    base = target or storage.job_dir(spark, "amenity_changes_stream")
     q = streams.current_amenities(spark, source_dir, base + "/current_amenities", base + "/_checkpoint")
     q.awaitTermination()
     return tables.read_table(spark, base + "/current_amenities")
 
 
-def reviews_stream_daily_counts_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+def reviews_stream_daily_counts_watermark(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Stream reviews into daily counts per listing, closed by a watermark."""
-    base = storage.job_dir(spark, "reviews_stream_daily")
+    base = target or storage.job_dir(spark, "reviews_stream_daily")
     q = streams.daily_review_counts(spark, source_dir, base + "/daily_review_counts", base + "/_checkpoint")
     q.awaitTermination()
     return spark.read.schema("listing_id bigint, review_date date, review_count bigint").parquet(
@@ -686,9 +731,9 @@ def reviews_stream_daily_counts_watermark(spark: SparkSession, source_dir: str)
     )
 
 
-def fact_stream_incremental_build(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_stream_incremental_build(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Stream the deliveries into the stored fact, newest version per night winning."""
-    path = _stored_full_refresh(spark, source_dir, "fact_stream")
+    path = _stored_full_refresh(spark, source_dir, "fact_stream", target)
     q = streams.fact_incremental(
         spark, source_dir, read_sources(spark, source_dir), path, path + ".versions", path + ".checkpoint"
     )

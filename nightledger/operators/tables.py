@@ -11,8 +11,8 @@ partitions and a merge touches only the months its updates fall in:
 2. the staging copy replaces just those months in the table
    (``partitionOverwriteMode=dynamic``).
 
-The table's ``.merges`` log records when a staging copy is complete and when it has
-been applied.  A merge that stops while it replaces months leaves a complete copy, which
+The table's ``.merges`` entry tells whether the last staging copy is complete and whether
+it has been applied.  A merge that stops while it replaces months leaves a complete copy, which
 is applied before anything else happens to the table; one that stops earlier has not
 touched it.  One writer at a time is assumed.  A change of columns rewrites the whole
 table, in the same two steps.
@@ -116,16 +116,15 @@ def _beside(path: str, kind: str) -> str:
 
 
 def _log(spark: SparkSession, path: str, row: tuple) -> None:
-    spark.createDataFrame([row], MERGE_LOG).coalesce(1).write.mode("append").parquet(_beside(path, "merges"))
+    # One entry is enough: the next merge begins only when the last one has been applied.
+    spark.createDataFrame([row], MERGE_LOG).coalesce(1).write.mode("overwrite").parquet(_beside(path, "merges"))
 
 
 def _unfinished(spark: SparkSession, path: str) -> list:
     """The logged merge whose staging copy is complete but not applied, if there is one."""
     if not _has_files(spark, _beside(path, "merges")):
         return []
-    log = spark.read.schema(MERGE_LOG).parquet(_beside(path, "merges"))
-    done = log.where("applied").select("merge")
-    return log.where("not applied").join(done, "merge", "left_anti").select(*log.columns).collect()
+    return spark.read.schema(MERGE_LOG).parquet(_beside(path, "merges")).where("NOT applied").collect()
 
 
 def _settle(spark: SparkSession, path: str) -> None:
@@ -178,6 +177,23 @@ def _same_layout(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
+def _in_same_partitions(stored: DataFrame, rows: DataFrame, hidden: str) -> DataFrame:
+    """Stored rows of the partitions that the given rows fall in.
+
+    There is at most one partition per month of the key's date range, or per hash bucket,
+    so broadcasting them is bounded by the calendar or the bucket count, not by the data.
+    """
+    return stored.join(F.broadcast(rows.select(hidden).distinct()), on=hidden, how="left_semi")
+
+
+def stored_keys(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], partition_of: str) -> DataFrame:
+    """The distinct ``keys`` of the given rows that the table holds; reads only their months."""
+    stored = spark.read.parquet(path)
+    if PARTITION in stored.columns:
+        stored = _in_same_partitions(stored, rows.withColumn(PARTITION, month_key(partition_of)), PARTITION)
+    return rows.select(*keys).distinct().join(stored.select(*keys), on=keys, how="left_semi")
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -186,9 +202,9 @@ def upsert(
     partition_of: str | None = None,
     cluster_by: list[str] | None = None,
     bucket_of: str | None = None,
-) -> None:
+) -> DataFrame:
     """Keyed merge into a stored table: replace matched keys, insert new ones,
-    keep the rest, delete nothing.
+    keep the rest, delete nothing.  Returns the update rows, read from their stored copy.
 
     Keys compare by plain equality, so NULL keys never match.  An empty
     update set leaves the table as it is.  Every update
@@ -215,12 +231,8 @@ def upsert(
         synced = sync_schema(stored, updates.schema)
         kept = synced.join(upd.select(*keys).distinct(), on=keys, how="left_anti")
     elif parts:
-        # The touched partitions: at most one row per month of the key's date
-        # range, or per hash bucket, so broadcasting them is bounded by the
-        # calendar or the bucket count, not by the data.
         hidden = parts[0]
-        touched = F.broadcast(upd.select(hidden).distinct())
-        candidates = stored.join(touched, on=hidden, how="left_semi")
+        candidates = _in_same_partitions(stored, upd, hidden)
         kept = candidates.join(upd.select(*keys, hidden).distinct(), on=[*keys, hidden], how="left_anti")
     else:
         kept = stored.join(upd.select(*keys).distinct(), on=keys, how="left_anti")
@@ -230,6 +242,7 @@ def upsert(
     row = (uuid.uuid4().hex, merged.schema.json(), parts, order, new_layout or not parts, False)
     _log(spark, path, row)
     _apply(spark, path, row)
+    return upd.drop(*parts)
 
 
 def latest_versions(df: DataFrame, keys: list[str], version: str) -> DataFrame:
@@ -260,8 +273,8 @@ def upsert_latest(
         return
     stored = read_table(spark, path)
     if partition_of:
-        months = F.broadcast(batch.select(month_key(partition_of).alias(PARTITION)).distinct())
-        stored = spark.read.parquet(path).join(months, on=PARTITION, how="left_semi").drop(PARTITION)
+        months = batch.select(month_key(partition_of).alias(PARTITION))
+        stored = _in_same_partitions(spark.read.parquet(path), months, PARTITION).drop(PARTITION)
     touched = stored.join(batch.select(*keys).distinct(), on=keys, how="left_semi")
     best = latest_versions(touched.unionByName(batch), keys, version)
     upsert(spark, path, best, keys, partition_of=partition_of, cluster_by=keys)

@@ -270,9 +270,9 @@ def range_join(
 
     A key with more than ``rows_per_task`` events is split: its events are
     spread over ``ceil(n / rows_per_task)`` salts and its spine rows are
-    copied once per salt, so no task holds all of a hot key's pairs.  Only
-    those hot keys are broadcast, and there are at most
-    ``events / rows_per_task`` of them.
+    copied once per salt, so no task holds all of a hot key's pairs.  There
+    are at most ``events / rows_per_task`` hot keys; Spark decides by their
+    size how to join them.
     """
     ev = events.where(F.col(event_on).isNotNull())
     ev_cols = [c for c in ev.columns if c not in by]
@@ -282,13 +282,13 @@ def range_join(
         *by, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_salts")
     )
     salted_ev = (
-        ev.join(F.broadcast(hot), on=by, how="left")
+        ev.join(hot, on=by, how="left")
         .withColumn("_salts", F.coalesce("_salts", F.lit(1)))
         .withColumn("_salt", F.pmod(F.xxhash64(*ev.columns), F.col("_salts")).cast("int"))
         .drop("_salts")
     )
     salted_nights = (
-        nights.join(F.broadcast(hot), on=by, how="left")
+        nights.join(hot, on=by, how="left")
         .withColumn("_salts", F.coalesce("_salts", F.lit(1)))
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
         .drop("_salts")

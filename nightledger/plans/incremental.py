@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,18 +67,13 @@ def merge_deliveries(spark: SparkSession, fact_path: str, raw: dict[str, DataFra
 
     Returns how many update keys several update rows write (amenity ties or
     repeated listing rows); the merge keeps all those rows, and
-    the table's ``.duplicate_keys`` folder lists the keys.  The rebuilt rows are kept
-    (memory, then disk) for the count and the merge, so they are computed once.
+    the table's ``.duplicate_keys`` folder lists the keys.
     """
-    rows = delivery_update_rows(raw, updates).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = fact_path.rstrip("/") + ".duplicate_keys"
-        tables.duplicate_keys(rows, NIGHT).write.mode("overwrite").parquet(report)
-        dups = spark.read.parquet(report).count()
-        tables.upsert(spark, fact_path, rows, NIGHT, partition_of="date", cluster_by=NIGHT)
-    finally:
-        rows.unpersist()
-    return dups
+    rows = delivery_update_rows(raw, updates)
+    merged = tables.upsert(spark, fact_path, rows, NIGHT, partition_of="date", cluster_by=NIGHT)
+    report = fact_path.rstrip("/") + ".duplicate_keys"
+    tables.duplicate_keys(merged, NIGHT).write.mode("overwrite").parquet(report)
+    return spark.read.parquet(report).count()
 
 
 def lookback(df: DataFrame, date_col: str, as_of: dt.date | str | None, days: int = 7) -> DataFrame:

@@ -20,6 +20,7 @@ change day); the calendar rows meet the per-night rows once, on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightledger.functions import text
 from nightledger.functions.conversions import booked_revenue
@@ -65,7 +66,7 @@ def listing_features(stg_listings: DataFrame, extra_columns: list[str] | None =
 
 
 def night_state(
-    stg_calendar: DataFrame, stg_reviews: DataFrame, stg_changes: DataFrame, few_listings: bool = False
+    stg_calendar: DataFrame, stg_reviews: DataFrame | None, stg_changes: DataFrame, few_listings: bool = False
 ) -> DataFrame:
     """One row per distinct calendar night: ``listing_id``, ``date``,
     ``review_count``, ``avg_review_score`` (mean of all the listing's scored,
@@ -73,9 +74,13 @@ def night_state(
 
     ``few_listings`` says the calendar covers a small part of the listings
     (a rebuild of delivered nights), so events of other listings are dropped
-    right after their pre-aggregation.
+    right after their pre-aggregation.  Without reviews the mean is NULL, for callers that
+    do not use it: the reviews are the largest source.
     """
     spine = stg_calendar.select(*NIGHT)
+    if stg_reviews is None:
+        days = temporal.latest_change_day(spine, stg_changes, ["listing_id"], "date", "change_at")
+        return days.withColumn("avg_review_score", F.lit(None).cast("double"))
     return temporal.sweep(
         spine, ["listing_id"], "date",
         values=temporal.ValueEvents(stg_reviews, "review_date", "review_score"),
@@ -167,7 +172,7 @@ def enriched_from_state(
 def listing_calendar_enriched(
     stg_calendar: DataFrame,
     stg_listings: DataFrame,
-    stg_reviews: DataFrame,
+    stg_reviews: DataFrame | None,
     stg_changes: DataFrame,
     ties: str = "all",
     extra_listing_columns: list[str] | None = None,
@@ -195,7 +200,7 @@ def fact_from_enriched(enriched: DataFrame) -> DataFrame:
 def listing_day_fact(
     stg_calendar: DataFrame,
     stg_listings: DataFrame,
-    stg_reviews: DataFrame,
+    stg_reviews: DataFrame | None,
     stg_changes: DataFrame,
     ties: str = "all",
     extra_listing_columns: list[str] | None = None,

@@ -37,13 +37,14 @@ def read_stream(
 ) -> DataFrame:
     """Read a source as a stream of the files that land under its path.
 
-    The path is given as a glob so that it may be a single file as well as a
-    folder that loaders keep adding part files to.
+    The path is given as a glob, which matches its exact name only, so that it may be
+    a single file as well as a folder that loaders keep adding part files to.
     """
     reader = spark.readStream.schema(schemas.SOURCES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_path(location, name) + "*")
+    path = source_path(location, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
