@@ -22,7 +22,7 @@ from nightledger.functions import text
 from nightledger.functions import conversions
 from nightledger.functions.conversions import utc_date
 from nightledger.operators import quality, tables, temporal
-from nightledger.plans import analytics, build, incremental, models, quarantine, schedule, staging, stays, trends
+from nightledger.plans import analytics, build, incremental, models, namespaces, quarantine, schedule, staging, stays, trends
 from nightledger.plans import checks as declared
 from nightledger.sources import publish_view, read_source, read_sources
 from nightledger.streaming import jobs as streams
@@ -145,9 +145,9 @@ def stage_amenity_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def view_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the staged calendar as ``stg_calendar`` and read it back by name."""
-    stage_calendar(spark, source_dir)
-    return spark.sql("SELECT * FROM stg_calendar")
+    """Publish the staged calendar as ``staging.stg_calendar`` and read it back by name."""
+    namespaces.publish_staging(spark, source_dir)
+    return spark.newSession().table("staging.stg_calendar")
 
 
 def filter_null_key(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -338,6 +338,14 @@ def listing_day_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return _fact(_staged(spark, source_dir))
 
 
+def model_catalog(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Publish all models in their layers' namespaces; every column as a later session finds it."""
+    path = target or storage.job_dir(spark, "model_catalog") + "/fct_listing_day"
+    tables.write_table(listing_day_fact(spark, source_dir), path, cluster_by=NIGHT)
+    namespaces.publish_models(spark, source_dir, path)
+    return namespaces.documented_columns(spark.newSession())
+
+
 # ---------------------------------------------------------------- stored tables
 
 def table_full_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -534,7 +542,8 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staging_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the staged views and run the 24 source and staging checks."""
+    """Publish the staged views in their namespace and run the 24 source and staging checks."""
+    namespaces.publish_staging(spark, source_dir)
     return build.staging_layer(read_sources(spark, source_dir)).report
 
 
