@@ -5,8 +5,8 @@ hexadecimal keys are found in the text and replaced by another value of the same
 format.  Numbers and dates are validated first: a card number must have a right
 check digit, an address four octets, a date must exist.  The replacement is a
 permutation of the format's values that depends on a secret key, so equal values
-get equal pseudonyms in all documents and stay linked, and different values never
-meet.  Card pseudonyms have a right check digit, dates stay in their century.
+get equal pseudonyms in all documents and stay linked, however their digits are grouped,
+and different values never meet.  Card pseudonyms have a right check digit, dates stay in their century.
 
 Everything is DataFrame expressions on one row at a time: no shuffle, and no key
 can become hot.
@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 DIGITS = "0123456789"
 LETTERS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 ROUNDS = 6
+#: Characters that are permuted together.
+PIECE = 1024
 
-EMAIL = r"[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"[\w.%+-]++@[A-Za-z0-9-]+\.[A-Za-z0-9.-]+"
 #: With a country code, in any grouping; or an area code in brackets, with a leading zero or of three digits.
 PHONE = (
     r"(?:\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]\d{3}[ -]?\d{4}"
@@ -36,7 +38,8 @@ PHONE = (
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 DAY_FIRST_DATE = r"\d{2}([./])\d{2}\1\d{4}"
-CARD = r"\d(?:[ -]?\d){12,18}"
+#: Digit groups among which a card number may stand.
+CARD = r"\d(?:[ -]?\d){12,255}"
 HEX_KEY = r"[0-9a-f]{32,}"
 #: Any of the formats, not within a longer word or number.
 FORMATS = (
@@ -58,8 +61,14 @@ def permuted_characters(value: Column, key: str, alphabets: list[str]) -> Column
     """The text with each character moved within its alphabet; others stay in place.
 
     A Feistel network: in turn, the characters at even and at odd places move by
-    keyed amounts that depend on all characters at the other places.
+    keyed amounts that depend on all characters at the other places, which are hashed
+    once a turn.  Very long texts are permuted piece by piece.
     """
+    pieces = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.array_join(F.transform(pieces, lambda piece: _permuted_piece(piece, key, alphabets)), "")
+
+
+def _permuted_piece(value: Column, key: str, alphabets: list[str]) -> Column:
 
     def moved(char: Column, by: Column) -> Column:
         places = [(F.position(char, F.lit(alphabet)), alphabet) for alphabet in alphabets]
@@ -74,8 +83,13 @@ def permuted_characters(value: Column, key: str, alphabets: list[str]) -> Column
 
         def one_round(now: Column) -> Column:
             others = F.array_join(F.filter(now, lambda c, i: i % 2 != turn % 2), "")
-            return F.transform(
-                now, lambda c, i: F.when(i % 2 == turn % 2, moved(c, _number(key, str(turn), i.cast("string"), others))).otherwise(c)
+
+            def by(seed: Column, i: Column) -> Column:
+                return F.shiftrightunsigned(F.xxhash64(seed, i), 16)
+
+            return _let(
+                _number(key, str(turn), others),
+                lambda seed: F.transform(now, lambda c, i: F.when(i % 2 == turn % 2, moved(c, by(seed, i))).otherwise(c)),
             )
 
         chars = _let(chars, one_round)
@@ -99,6 +113,29 @@ def permuted_pair(left: Column, right: Column, sizes: tuple[Column | int, Column
     return pair
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _grouped_like(value: Column, digits: Column) -> Column:
+    """The digits, with the marks of ``value`` between them."""
+
+    def at(char: Column, i: Column) -> Column:
+        return F.when(char.rlike("[0-9]"), digits.substr(F.length(_digits(value.substr(F.lit(1), i + 1))), F.lit(1))).otherwise(char)
+
+    return F.array_join(F.transform(F.split(value, ""), at), "")
+
+
+def phone_pseudonym(value: Column, key: str) -> Column:
+    """Another phone number in the same grouping; a country code's digits or a leading zero stay."""
+    digits = _digits(value)
+    stay = F.when(value.startswith("+"), 2).when(digits.startswith("0"), 1).otherwise(0)
+    other = F.concat(
+        digits.substr(F.lit(1), stay), permuted_characters(digits.substr(stay + 1, F.length(digits)), key, [DIGITS])
+    )
+    return _let(other, lambda moved: _grouped_like(value, moved))
+
+
 def _luhn_sum(digits: Column, first_doubled: int) -> Column:
     """The check sum of a digit string, doubling every second digit from the right."""
     numbers = F.transform(F.split(F.reverse(digits), ""), lambda c: c.cast("int"))
@@ -108,33 +145,32 @@ def _luhn_sum(digits: Column, first_doubled: int) -> Column:
 
 def card_pseudonym(value: Column, key: str) -> Column:
     """Another card number in the same grouping; null if the check digit is wrong."""
-    digits = F.regexp_replace(value, "[^0-9]", "")
-    body = permuted_characters(value.substr(F.lit(1), F.length(value) - 1), key, [DIGITS])
-    check = _let(body, lambda b: F.concat(b, ((10 - _luhn_sum(F.regexp_replace(b, "[^0-9]", ""), 0) % 10) % 10).cast("string")))
-    return F.when(_luhn_sum(digits, 1) % 10 == 0, check)
+    digits = _digits(value)
+    body = permuted_characters(digits.substr(F.lit(1), F.length(digits) - 1), key, [DIGITS])
+    whole = _let(body, lambda b: F.concat(b, ((10 - _luhn_sum(b, 0) % 10) % 10).cast("string")))
+    return F.when(_luhn_sum(digits, 1) % 10 == 0, _let(whole, lambda other: _grouped_like(value, other)))
 
 
 def cards_replaced(value: Column, key: str) -> Column:
     """The digit groups with every card number among them replaced.
 
-    Other numbers may stand beside a card, such as its expiry date.  Of overlapping
-    groups with a right check digit, those nearest to 16 digits are the card.
+    Other numbers may stand beside a card, such as an order number or its expiry date.
+    Of overlapping groups with a right check digit, those nearest to 16 digits are the card.
     """
 
-    def n_digits(part: Column) -> Column:
-        return F.length(F.regexp_replace(part, "[^0-9]", ""))
-
-    groups = F.split(value, "[ -]")
-    places = F.sequence(F.lit(1), F.size(groups))
-
-    def part(first: Column, last: Column) -> Column:
-        begin = F.aggregate(F.slice(groups, F.lit(1), first - 1), F.lit(1), lambda at, g: at + F.length(g) + 1)
-        end = F.aggregate(F.slice(groups, F.lit(1), last), F.lit(0), lambda at, g: at + F.length(g) + 1)
-        text = value.substr(begin, end - begin)
-        return F.struct(F.abs(n_digits(text) - 16).alias("unlike"), begin.alias("begin"), text.alias("text"))
+    def begins(char: Column, i: Column) -> Column:
+        """The texts from this place on that have the length of a card and end with a group."""
+        rest = value.substr(i + 1, F.lit(40))
+        whole = F.array(*[F.regexp_extract(rest, rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\d)", 0) for n in range(13, 20)])
+        texts = F.filter(whole, lambda text: text != "")
+        found = F.transform(texts, lambda text: F.struct(
+            F.abs(F.length(_digits(text)) - 16).alias("unlike"), (i + 1).alias("begin"), text.alias("text")
+        ))
+        first = (i == 0) | value.substr(i, F.lit(1)).isin(" ", "-")
+        return F.when(first & char.rlike("[0-9]"), found)
 
-    parts = F.flatten(F.transform(places, lambda a: F.transform(F.filter(places, lambda b: b >= a), lambda b: part(a, b))))
-    likely = F.array_sort(F.filter(parts, lambda p: n_digits(p["text"]).between(13, 19)))
+    parts = F.flatten(F.array_compact(F.transform(F.split(value, ""), begins)))
+    likely = F.array_sort(F.filter(parts, lambda p: _luhn_sum(_digits(p["text"]), 1) % 10 == 0))
 
     def replaced(now: Column, p: Column) -> Column:
         free = now.substr(p["begin"], F.length(p["text"])) == p["text"]
@@ -190,13 +226,12 @@ def address_pseudonym(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The replacement of one found value, or the value itself if it is not valid."""
     at = F.instr(value, "@")
-    code = F.length(F.regexp_extract(value, r"^(?:\+\d{1,3}|\(?0)", 0))
     known = (
         F.when(
             at > 0,
             F.concat(permuted_characters(value.substr(F.lit(1), at - 1), key, [DIGITS, *LETTERS]), value.substr(at, F.length(value))),
         )
-        .when(value.rlike(f"^{PHONE}$"), F.concat(value.substr(F.lit(1), code), permuted_characters(value.substr(code + 1, F.length(value)), key, [DIGITS])))
+        .when(value.rlike(f"^{PHONE}$"), phone_pseudonym(value, key))
         .when(value.rlike(f"^{ADDRESS}$"), address_pseudonym(value, key))
         .when(value.rlike(f"^(?:{ISO_DATE}|{DAY_FIRST_DATE})$"), date_pseudonym(value, key))
         .when(value.rlike(f"^{CARD}$"), cards_replaced(value, key))
@@ -209,7 +244,8 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """The table with personal data in ``text`` replaced, and ``n_replaced`` added.
 
     ``key`` is the secret that the permutations depend on; the same key gives the
-    same pseudonyms in every run.
+    same pseudonyms in every run.  It is part of the query's plan, so whoever reads the
+    plans or event logs of the job can read it.
     """
     text = F.col("text")
     found = docs.select("*", F.regexp_extract_all(text, F.lit(FORMATS), F.lit(0)).alias("_found"))

@@ -7,6 +7,7 @@ row per document, page or conversation: digests and counts in place of texts.
 from __future__ import annotations
 
 import os
+import secrets
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import groupby
@@ -71,8 +72,11 @@ def line_templates_dropped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal data replaced by linked pseudonyms."""
-    key = os.environ.get("PSEUDONYM_KEY", "example key")
+    """Every document with personal data replaced by linked pseudonyms.
+
+    Without a ``PSEUDONYM_KEY`` the key is random, so pseudonyms are linked within this run only.
+    """
+    key = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
     return pseudonyms.pseudonymised(read_table(spark, folder, "documents"), key).select("doc_id", "text", "n_replaced")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -64,6 +65,30 @@ def test_cards_beside_other_numbers_phone_groupings_and_month_first_dates(spark)
     assert got[2].startswith("+49 ") and got[6].startswith("0")
 
 
+def replaced(spark, values):
+    docs = spark.createDataFrame(list(enumerate(values)), DOCS)
+    return [r.text for r in sorted(pseudonyms.pseudonymised(docs, "key").collect(), key=lambda r: r.doc_id)]
+
+
+def test_groupings_of_a_number_stay_linked(spark):
+    # Made-up personal data.
+    cards = replaced(spark, ["4111111111111111", "4111-1111-1111-1111", "order 1234567 4111 1111 1111 1111", "123456 4111 1111 1111 1111",
+                             "1 2 3 " * 20 + "4111 1111 1111 1111"])
+    assert len({re.sub(r"\D", "", text)[-16:] for text in cards}) == 1 and "1111 1111" not in cards[2]
+    assert cards[2].startswith("order 1234567 ") and cards[3].startswith("123456 ")
+    phones = replaced(spark, ["+14155550123", "+1 415 555 0123", "+1 (415) 555-0123"])
+    assert len({re.sub(r"\D", "", text) for text in phones}) == 1 and "5550123" not in phones[0]
+    assert len({re.sub(r"\D", "", text) for text in replaced(spark, ["(555) 123-4567", "555-123-4567", "555.123.4567"])}) == 1
+
+
+def test_very_long_values_are_replaced_in_linear_time(spark):
+    texts = ["a@b" + ".c" * 20_000, "a" * 3_000_000, "1 " * 20_000, "x" * 3_000_000]  # made up
+    started = time.monotonic()
+    mail, key, digits, word = replaced(spark, texts)
+    assert mail[0] != "a" and mail[1:] == texts[0][1:] and len(key) == len(texts[1]) and key != texts[1]
+    assert len(digits) == len(texts[2]) and word == texts[3] and time.monotonic() - started < 60
+
+
 def test_date_pseudonyms_never_meet(spark):
     days = spark.range(36525).selectExpr("cast(date_add(date'1901-01-01', cast(id as int)) as string) as day")
     moved = days.select(pseudonyms.date_pseudonym(days["day"], "key").alias("other"))
