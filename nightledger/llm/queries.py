@@ -63,7 +63,8 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicates(read_table(spark, folder, "documents"), n_words=3, most_bits=3)
+    groups = simhash.near_duplicates(read_table(spark, folder, "documents"), n_words=3, most_bits=3)
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def line_templates_dropped(spark: SparkSession, folder: str) -> DataFrame:

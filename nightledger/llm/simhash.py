@@ -55,15 +55,16 @@ def fingerprint(text: bytes | None, n_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, n_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed 64-bit integer."""
+    """``doc_id``, ``text_hash`` and ``bits``, the fingerprint as a signed 64-bit integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text.as_py(), n_words) for text in batch.column(1)]
+            found = [fingerprint(text.as_py(), n_words) for text in batch.column(2)]
             bits = np.array(found, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits)], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(bits)], ["doc_id", "text_hash", "bits"])
 
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, "doc_id long, bits long")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
+    return rows.mapInArrow(run, "doc_id long, text_hash long, bits long")
 
 
 def vantage_points(n: int) -> np.ndarray:
@@ -164,17 +165,20 @@ def links(distinct: DataFrame, most_bits: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, n_words: int = 3, most_bits: int = 3) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``.
+    """One row per document: ``doc_id``, ``text_hash``, ``fingerprint`` (16 hex digits), ``component_id``, ``is_first``.
 
     Documents whose fingerprints differ in at most ``most_bits`` bits are linked;
-    ``component_id`` is the smallest document id reachable over such links.
+    ``component_id`` is the smallest document id reachable over such links.  ``is_first``
+    is true for one id and text of each group, also where ids are shared or missing.
     """
     marked = saved(fingerprints(docs, n_words), "fingerprints")
-    distinct = saved(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    document = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = saved(marked.groupBy("bits").agg(F.min(document).alias("first")), "distinct-fingerprints")
     roots = components(links(distinct.select("bits"), most_bits)).withColumnRenamed("node", "bits")
     rooted = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = rooted.join(groups, "root").select("bits", "component_id")
+    groups = rooted.groupBy("root").agg(F.min("first").alias("group"))
+    members = rooted.join(groups, "root").select("bits", "group")
     return marked.join(members, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", "text_hash", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
+        F.col("group.doc_id").alias("component_id"), (document == F.col("group")).alias("is_first"),
     )
