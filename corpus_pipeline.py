@@ -17,12 +17,15 @@ from nightledger.llm import byte_bpe, decontamination, line_templates, outliers,
 from nightledger.llm.tables import read_table, saved
 
 
+def _texts_of(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """The documents whose id and text are among the found ones, or are not (``left_anti``)."""
+    keys = found.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
+    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["id"]) & (F.xxhash64(docs["text"]) == keys["hash"]), how)
+
+
 def keep_ordinary(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = outliers.quality_rules(docs).where("kept")
-    keys = judged.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
-    same = docs["doc_id"].eqNullSafe(keys["id"]) & (F.xxhash64(docs["text"]) == keys["hash"])
-    return docs.join(keys, same, "left_semi")
+    return _texts_of(docs, outliers.quality_rules(docs).where("kept"), "left_semi")
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,18 +36,14 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, n_words=3, most_bits=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    ids = first.select(F.col("doc_id").alias("id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    first = simhash.near_duplicates(docs, n_words=3, most_bits=3).where("is_first")
+    return _texts_of(docs, first, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     found = decontamination.contaminated(docs, read_table(spark, folder, "benchmark"))
-    keys = found.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
-    same = docs["doc_id"].eqNullSafe(keys["id"]) & (F.xxhash64(docs["text"]) == keys["hash"])
-    return docs.join(keys, same, "left_anti")
+    return _texts_of(docs, found, "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
