@@ -43,18 +43,18 @@ def _document() -> Column:
     return (place * F.lit(2**60) + F.shiftrightunsigned(F.xxhash64("text"), 4)).cast("decimal(38,0)")
 
 
+def _masked(tokens: Column) -> Column:
+    return F.transform(tokens, lambda t: F.when(t.rlike(r"\d"), F.lit(VARIABLE)).otherwise(t))
+
+
 def _parsed(docs: DataFrame) -> DataFrame:
-    """One row per line with a token: the document, place, hash, masked tokens and tree leaf."""
+    """One row per line with a token: the document, place, content, hash and tree leaf."""
     lines = docs.where(F.col("text").isNotNull()).select(
         _document().alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "content")
     )
     tokens = F.array_remove(F.split("content", r"\s+"), "")
-    masked = F.transform(tokens, lambda t: F.when(t.rlike(r"\d"), F.lit(VARIABLE)).otherwise(t))
-    return (
-        lines.select("doc", "line", F.xxhash64(tokens).alias("whole"), F.when(F.col("content").rlike(r"\d"), masked).otherwise(tokens).alias("tokens"))
-        .where(F.size("tokens") > 0)
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)))
-    )
+    leaf = F.xxhash64(F.size(tokens), _masked(F.slice(tokens, 1, LEADING)))
+    return lines.where(F.col("content").rlike(r"\S")).select("doc", "line", "content", F.xxhash64(tokens).alias("whole"), leaf.alias("leaf"))
 
 
 def recurring_lines(docs: DataFrame, least_documents: int = 10, least_constant: float = 0.5) -> DataFrame:
@@ -65,8 +65,8 @@ def recurring_lines(docs: DataFrame, least_documents: int = 10, least_constant:
     least the share ``least_constant`` of its tokens is constant.  A line that recurs in both ways is
     there twice.
     """
-    lines = _parsed(docs)
-    places = saved(lines.select("doc", "line", "whole", "leaf"), "lines")
+    lines = saved(_parsed(docs), "lines")
+    places = lines.drop("content")
     copied = places.groupBy("whole").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")).where("first_doc < last_doc")
     copies = places.join(copied, "whole").select("doc", "line", "first_doc")
     busy = (
@@ -77,7 +77,9 @@ def recurring_lines(docs: DataFrame, least_documents: int = 10, least_constant:
     least = F.greatest(F.lit(least_documents), F.ceil(F.col("documents") * LEAF_SHARE))
     busy = saved(busy.select("leaf", least.alias("least")), "busy-leaves")
     words = F.size(F.filter("tokens", lambda token, place: (place >= LEADING) & (token != VARIABLE)))
-    tokens = lines.join(busy, "leaf").select(
+    # Only these lines are split into tokens again.
+    split = _masked(F.array_remove(F.split("content", r"\s+"), ""))
+    tokens = lines.join(busy, "leaf").withColumn("tokens", split).select(
         "doc", "line", "leaf", "least", F.size("tokens").alias("size"), words.alias("words"), F.posexplode("tokens").alias("place", "token")
     )
     tokens = saved(tokens.select("doc", "line", "leaf", "least", "size", "words", "place", F.xxhash64("token").alias("token"), (F.col("token") == VARIABLE).alias("variable")), "line-tokens")
