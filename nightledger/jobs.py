@@ -22,7 +22,20 @@ from nightledger.functions import text
 from nightledger.functions import conversions
 from nightledger.functions.conversions import utc_date
 from nightledger.operators import quality, tables, temporal
-from nightledger.plans import analytics, build, incremental, models, namespaces, quarantine, schedule, staging, stays, trends
+from nightledger.plans import (
+    analytics,
+    audiences,
+    build,
+    incremental,
+    models,
+    namespaces,
+    quarantine,
+    refresh,
+    schedule,
+    staging,
+    stays,
+    trends,
+)
 from nightledger.plans import checks as declared
 from nightledger.sources import publish_view, read_source, read_sources
 from nightledger.streaming import jobs as streams
@@ -34,6 +47,7 @@ LOOKBACK_AS_OF = dt.date(2025, 4, 7)
 LOOKBACK_DAYS = 7
 #: The daily runs, at 06:00 UTC, in which the sample's deliveries arrive.
 RUNS = [dt.datetime(2025, 3, 31, 6, tzinfo=dt.timezone.utc) + dt.timedelta(days=n) for n in range(9)]
+KNOWN_UNTIL = dt.date(2024, 12, 31)
 FRESHNESS_AS_OF = dt.datetime(2025, 4, 8, 6, 0, 0, tzinfo=dt.timezone.utc)
 
 
@@ -415,6 +429,29 @@ def scheduled_daily_runs(
     return schedule.run_log(spark, path)
 
 
+def new_events_refresh(
+    spark: SparkSession, source_dir: str, target: str | None = None, known_until: dt.date = KNOWN_UNTIL
+) -> DataFrame:
+    """Merge the nights that reviews and amenity changes after ``known_until`` affect; returns them.
+
+    A fact that ``target`` holds is brought up to date.  Otherwise one is stored first
+    from the events up to that day.
+    """
+    path = target or storage.job_dir(spark, "new_events_refresh") + "/fct_listing_day"
+    raw = read_sources(spark, source_dir)
+    review_day, change_day = F.col("review_date"), utc_date("change_at")
+    if not tables.table_exists(spark, path):
+        known = {
+            **raw, "generated_reviews": raw["generated_reviews"].where(review_day <= known_until),
+            "amenities_changelog": raw["amenities_changelog"].where(change_day <= known_until),
+        }
+        tables.write_table(_fact(staging.stage_all(known)), path, cluster_by=NIGHT, partition_of="date")
+    return refresh.merge_new_events(
+        spark, path, raw, raw["generated_reviews"].where(review_day > known_until),
+        raw["amenities_changelog"].where(change_day > known_until),
+    )
+
+
 def fact_drift_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nights where the look-back-merged fact differs from a full rebuild."""
     stored = tables.read_table(spark, _stored_after_lookback(spark, source_dir, "fact_drift_audit"))
@@ -631,6 +668,21 @@ def host_portfolio_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.host_portfolio_daily(_fact_without_scores(spark, source_dir))
 
 
+def marketplace_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occupancy, daily rate and revenue by month, neighborhood, property and room type, with all subtotals."""
+    return analytics.marketplace_metrics(_fact_without_scores(spark, source_dir))
+
+
+def trailing_booked_listings(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """About how many listings were booked in the last 28, 91 and 365 days, per neighborhood and day.
+
+    The daily summaries are stored at ``target``, where other periods can be asked of them.
+    """
+    path = target or storage.job_dir(spark, "trailing_booked_listings") + "/daily_booked_listings"
+    tables.write_table(audiences.daily_booked_listings(_fact_without_scores(spark, source_dir)), path)
+    return audiences.trailing_booked_listings(tables.read_table(spark, path), [28, 91, 365])
+
+
 def amenity_flag_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nights and revenue by each amenity flag's value."""
     return analytics.amenity_flag_revenue_summary(_fact_without_scores(spark, source_dir))

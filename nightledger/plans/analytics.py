@@ -310,3 +310,28 @@ def calendar_change_events(calendar: DataFrame, updates: DataFrame) -> DataFrame
     return steps.where(F.col("_order") == 1).select(
         *night, "loaded_at", "previous_price", "price", "was_booked", "is_booked", change.alias("change")
     )
+
+
+def marketplace_metrics(fact: DataFrame) -> DataFrame:
+    """Occupancy, daily rate and revenue for every subset of month, neighborhood, property and room type.
+
+    The fact is reduced to one row per listing, month and combination first, so only those
+    few rows are dealt to the sixteen subsets.
+    """
+    dimensions = ["month", "neighborhood", "property_type", "room_type"]
+    rate = F.when(is_booked("reservation_id"), F.col("revenue"))
+    listings = fact.withColumn("month", F.trunc("date", "month")).groupBy(*dimensions, "listing_id").agg(
+        F.count(F.lit(1)).alias("nights"), _booked_count().alias("booked_nights"), _revenue_sum().alias("revenue"),
+        F.sum(rate).alias("_rates"), F.count(rate).alias("_rated"),
+    )
+    names = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])
+    totals = listings.cube(*dimensions).agg(
+        names.alias("grouped_by"), F.count_distinct("listing_id").alias("listings"),
+        *[F.sum(c).alias(c) for c in ("nights", "booked_nights", "revenue", "_rates", "_rated")],
+    )
+    return totals.where("nights > 0").select(
+        "grouped_by", *dimensions, "listings", "nights", "booked_nights", "revenue",
+        (F.col("booked_nights") / F.col("nights")).alias("occupancy"),
+        F.try_divide("_rates", "_rated").alias("average_daily_rate"),
+        (F.col("revenue") / F.col("nights")).alias("revenue_per_night"),
+    )
