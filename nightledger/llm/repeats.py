@@ -168,36 +168,72 @@ def _in_earlier(rows: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> tupl
     return row, begin, np.nonzero(edges == -1)[1] + WIDTH - 1
 
 
+def _merged(keys: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same bytes of each text in runs that neither overlap nor touch."""
+    if not len(keys):
+        return keys, begins, ends
+    order = np.lexsort([begins, keys])
+    keys, begins, ends = keys[order], begins[order], ends[order]
+    # Each text has a range of places of its own, so one running maximum serves them all.
+    base = np.cumsum(np.append(0, keys[1:] != keys[:-1])) * (int(ends.max()) + 1)
+    reached = np.maximum.accumulate(ends + base)
+    first = np.flatnonzero(np.append(True, (begins + base)[1:] > reached[:-1]))
+    last = np.append(first[1:], len(keys)) - 1
+    return keys[first], begins[first], (reached - base)[last]
+
+
+#: Columns of packed surroundings and the type of their numbers.
+PACKED = {"anchors": "<u8", "keys": "<i8", "docs": "<i8", "begins": "<u4", "lengths": "<u4", "content": "u1"}
+
+
+def _unpacked(rows: pd.DataFrame) -> list[np.ndarray]:
+    columns = [np.frombuffer(b"".join(rows[name]), kind) for name, kind in PACKED.items()]
+    return [c.astype(np.int64) if kind == "<u4" else c for c, kind in zip(columns, PACKED.values())]
+
+
 def _removed_runs(marked: DataFrame, n_buckets: int) -> DataFrame:
-    """Runs of bytes to remove: ``key``, ``begin``, ``end``; they may overlap."""
-    fields = [("bucket", pa.int64()), ("anchor", pa.int64()), ("key", pa.int64()), ("doc", pa.int64()),
-              ("begin", pa.int64()), ("length", pa.int64()), ("bytes", pa.binary())]
+    """Runs of bytes to remove: ``key``, ``begin``, ``end``; those of different buckets may overlap."""
+
+    def packed(bucket: int, *columns: np.ndarray) -> dict:
+        """Many surroundings in one row, which takes less room on its way than a row for each."""
+        values = {name: c.astype(kind).tobytes() for (name, kind), c in zip(PACKED.items(), columns)}
+        return {"bucket": bucket, **values}
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        schema = pa.schema([("bucket", pa.int64()), *[(name, pa.binary()) for name in PACKED]])
+        for number, batch in enumerate(batches):
             parts = []
             for key, doc, text, lists in zip(*(column.to_pylist() for column in batch.columns)):
                 places = np.unique(np.frombuffer(b"".join(lists), "<u4").astype(np.int64))
                 begins, lengths, rows = _surroundings(text, places)
                 hashes = _anchor_hashes(text, places)
-                parts.append((np.full(len(places), key), np.full(len(places), doc), begins, lengths, hashes, rows))
+                parts.append((hashes, np.full(len(places), key), np.full(len(places), doc), begins, lengths, rows))
             if not parts:
                 continue
-            keys, docs, begins, lengths, hashes, rows = (np.concatenate(part) for part in zip(*parts))
-            later = _later(rows, lengths, docs)  # these are settled and go without their bytes
-            content = [b"" if done else row.tobytes() for row, done in zip(rows, later)]
-            columns = [(hashes % np.uint64(n_buckets)).astype(np.int64), hashes.view(np.int64), keys, docs, begins, lengths]
-            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), pa.array(content, pa.binary())], [f[0] for f in fields])
+            hashes, keys, docs, begins, lengths, rows = (np.concatenate(part) for part in zip(*parts))
+            later = _later(rows, lengths, docs)  # these are settled: only the runs they make go on
+            none = np.zeros(0, np.int64)
+            texts, starts, ends = _merged(keys[later], begins[later], (begins + lengths)[later])
+            out = [packed(number % n_buckets, none, texts, none, starts, ends - starts, none)]
+            open_ = np.flatnonzero(~later)
+            bucket = (hashes[open_] % np.uint64(n_buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            for part in np.split(order, _grouped(order, bucket)[1:]) if len(order) else []:
+                some = open_[part]
+                out.append(packed(int(bucket[part[0]]), hashes[some], keys[some], docs[some], begins[some], lengths[some], rows[some]))
+            yield pa.RecordBatch.from_pylist(out, schema)
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
-        done = group["bytes"].str.len() == 0
-        out = [group[done].assign(end=lambda g: g["begin"] + g["length"])[["key", "begin", "end"]]]
-        rest = group[~done].sort_values("anchor", kind="stable")
-        if len(rest):
-            keys, docs, begins, lengths, hashes = (rest[c].to_numpy() for c in ("key", "doc", "begin", "length", "anchor"))
-            rows = np.frombuffer(b"".join(rest["bytes"]), np.uint8).reshape(-1, SPAN)
+        settled = group["anchors"].str.len() == 0
+        _, keys, _, begins, lengths, _ = _unpacked(group[settled])
+        out = [(keys, begins, begins + lengths)]
+        hashes, keys, docs, begins, lengths, rows = _unpacked(group[~settled])
+        if len(hashes):
+            order = np.argsort(hashes, kind="stable")
+            hashes, keys, docs, begins, lengths = (c[order] for c in (hashes, keys, docs, begins, lengths))
+            rows = rows.reshape(-1, SPAN)[order]
             later = _later(rows, lengths, docs)
-            out.append(pd.DataFrame({"key": keys[later], "begin": begins[later], "end": (begins + lengths)[later]}))
+            out.append((keys[later], begins[later], (begins + lengths)[later]))
             open_ = np.flatnonzero(~later)
             sizes = np.diff(np.append(_grouped(open_, hashes), len(open_)))
             open_ = open_[np.repeat(sizes > 1, sizes)]
@@ -207,10 +243,10 @@ def _removed_runs(marked: DataFrame, n_buckets: int) -> DataFrame:
                 part, open_ = open_[:cut], open_[cut:]
                 row, begin, end = _in_earlier(rows[part], lengths[part], docs[part])
                 at = begins[part][row]
-                out.append(pd.DataFrame({"key": keys[part][row], "begin": at + begin, "end": at + end}))
-        return pd.concat(out)
+                out.append((keys[part][row], at + begin, at + end))
+        return pd.DataFrame(dict(zip(("key", "begin", "end"), _merged(*map(np.concatenate, zip(*out))))))
 
-    schema = ", ".join(f"{name} {'binary' if kind == pa.binary() else 'long'}" for name, kind in fields)
+    schema = "bucket long, " + ", ".join(f"{name} binary" for name in PACKED)
     return marked.mapInArrow(collect, schema).groupBy("bucket").applyInPandas(match, "key long, begin long, end long")
 
 
