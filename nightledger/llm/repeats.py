@@ -158,6 +158,25 @@ def _later(rows: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> np.ndarra
     return docs > first[same]
 
 
+def _with_common_windows(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Places of the surroundings that may share a window with others, by the windows' hashes.
+
+    The rest has an anchor in common with other documents but nothing longer, so it neither
+    loses bytes nor takes any from others.
+    """
+    begins = np.arange(SPAN - WIDTH + 1)
+    words = np.ndarray((len(rows), SPAN - 7), "<u8", np.ascontiguousarray(rows), strides=(SPAN, 1))
+    hashes = np.zeros((len(rows), len(begins)), np.uint64)
+    for word in (*range(0, WIDTH - 7, 8), WIDTH - 8):
+        hashes = _mixed(hashes ^ words[:, word : word + len(begins)])
+    row, begin = np.nonzero(begins + WIDTH <= lengths[:, None])
+    found = hashes[row, begin]
+    order = np.argsort(found)
+    same = found[order[1:]] == found[order[:-1]]
+    common = np.append(same, False) | np.append(False, same)
+    return np.unique(row[order[common]])
+
+
 def _in_earlier(rows: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of bytes, as (row, begin, end), whose windows an earlier document holds."""
     index = RunLengthIndex(rows, lengths, docs, WIDTH)
@@ -241,6 +260,9 @@ def _removed_runs(marked: DataFrame, n_buckets: int) -> DataFrame:
                 cut = min(INDEX_ROWS, len(open_))
                 cut = int(np.searchsorted(hashes[open_], hashes[open_[cut - 1]], "right"))
                 part, open_ = open_[:cut], open_[cut:]
+                part = part[_with_common_windows(rows[part], lengths[part])]
+                if not len(part):
+                    continue
                 row, begin, end = _in_earlier(rows[part], lengths[part], docs[part])
                 at = begins[part][row]
                 out.append((keys[part][row], at + begin, at + end))
