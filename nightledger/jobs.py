@@ -26,9 +26,12 @@ from nightledger.plans import (
     analytics,
     audiences,
     build,
+    forecast,
+    history,
     incremental,
     models,
     namespaces,
+    prices,
     quarantine,
     refresh,
     schedule,
@@ -754,6 +757,39 @@ def amenity_gain_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.amenity_gain_effect(read_source(spark, "listing_calendar", source_dir), changes)
 
 
+def calendar_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Every version of each calendar night with the time it was valid.
+
+    The history is stored at ``target``; a later call adds the deliveries it lacks.
+    """
+    path = target or storage.job_dir(spark, "calendar_history") + "/calendar_history"
+    updates = read_source(spark, "calendar_updates", source_dir)
+    if target and tables.table_exists(spark, target):
+        history.add_deliveries(spark, path, updates)
+    else:
+        history.start_history(read_source(spark, "listing_calendar", source_dir), updates, path)
+    return history.valid_versions(tables.read_table(spark, path))
+
+
+def market_price_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each open night's price among the comparable listings a guest could book instead."""
+    return prices.market_price_position(
+        read_source(spark, "listings", source_dir), _current_calendar(spark, source_dir)
+    )
+
+
+def seasonal_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How prices vary by month and weekday for the same listings."""
+    return prices.seasonal_price_index(read_source(spark, "listing_calendar", source_dir))
+
+
+def occupancy_forecast(spark: SparkSession, source_dir: str, as_of: dt.date = LOOKBACK_AS_OF) -> DataFrame:
+    """How likely each open night from ``as_of`` on is to be booked."""
+    raw = {**read_sources(spark, source_dir), "listing_calendar": _current_calendar(spark, source_dir)}
+    work = storage.job_dir(spark, "occupancy_forecast") + "/past_nights"
+    return forecast.occupancy_forecast(staging.stage_all(raw), as_of, work)
+
+
 # ---------------------------------------------------------------- streams
 # With a ``target`` folder, a stream keeps its table and progress there, and a later call
 # goes on from where the last one ended.
