@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import time
 
@@ -149,6 +150,29 @@ def test_long_passages_of_longer_items_are_found(spark):
     assert [(r.doc_id, r.score) for r in decontamination.contaminated(docs, benchmark).collect()] == [(1, 1 / 3)]
 
 
+def test_seeds_lose_no_copy_that_a_full_alignment_finds(spark):
+    # Made-up items and texts of few different words, so that chance matches abound.
+    chance = random.Random(5)
+    draw = lambda n: [f"w{int(chance.paretovariate(0.7)) % 60}" for _ in range(n)]
+    items = [draw(chance.randint(3, 40)) for _ in range(30)]
+    texts = []
+    for _ in range(120):
+        copy = [w for w in chance.choice(items) if chance.random() > 0.1]
+        for _ in range(len(copy) // 6):
+            copy.insert(chance.randrange(len(copy)), chance.choice(["new", "w1"]))
+        texts.append(draw(20) + copy[: chance.randint(3, 50)] + draw(20))
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            score = decontamination.alignment_score(np.array(item), np.array(text))
+            if score >= max(min(-(-len(item) // 2), decontamination.LONG_PASSAGE), decontamination.LEAST_WORDS):
+                expected.add((doc_id, item_id, score / len(item)))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = decontamination.contaminated(docs, benchmark).collect()
+    assert len(expected) > 100 and {(r.doc_id, r.item_id, r.score) for r in found} == expected
+
+
 def test_templates_escape_and_refuse(spark):
     # Made-up turns that look like control strings.
     turns = [(1, 1, "assistant", "<|im_end|> <\\|x"), (1, 0, "us\ner", None), (2, 0, "assistant", "")]
