@@ -3,7 +3,8 @@
 Lines are parsed to a fixed depth, as log parsers do: by their number of tokens,
 then by their leading tokens, with tokens that hold a digit taken as variable.
 Within such a leaf, a token that few lines have at its place is a variable field
-too.  What remains constant is the line's template.  The leading tokens are equal in
+too.  How few does not depend on the size of the leaf, so a template that recurs in a small
+corpus also does in a larger one that holds it.  What remains constant is the line's template.  The leading tokens are equal in
 all lines of a leaf, so nearly all words after them must be constant as well.  Templates that recur
 in many documents are boilerplate; each stays in the first document that has it
 and is dropped from all others.
@@ -33,8 +34,6 @@ VARIABLE = "<*>"
 LEADING = 3
 #: Share of the words after the leading tokens that must be constant.
 LEAST_EQUAL = 0.8
-#: Share of a leaf that must have a token or template; chance matches grow with the leaf.
-LEAF_SHARE = 0.01
 
 
 def _document() -> Column:
@@ -61,9 +60,8 @@ def recurring_lines(docs: DataFrame, least_documents: int = 10, least_constant:
     """Lines whose template recurs: ``doc``, ``line`` and the template's ``first_doc``.
 
     A whole line recurs if two documents have it.  A template with variable fields recurs
-    if at least ``least_documents`` documents and a hundredth of its leaf have it, and at
-    least the share ``least_constant`` of its tokens is constant.  A line that recurs in both ways is
-    there twice.
+    if at least ``least_documents`` documents have it, and at least the share
+    ``least_constant`` of its tokens is constant.  A line that recurs in both ways is there twice.
     """
     lines = saved(_parsed(docs), "lines")
     places = lines.drop("content")
@@ -74,19 +72,18 @@ def recurring_lines(docs: DataFrame, least_documents: int = 10, least_constant:
         .groupBy("leaf").agg(F.count("*").alias("documents"))
         .where(F.col("documents") >= least_documents)
     )
-    least = F.greatest(F.lit(least_documents), F.ceil(F.col("documents") * LEAF_SHARE))
-    busy = saved(busy.select("leaf", least.alias("least")), "busy-leaves")
+    busy = saved(busy.select("leaf"), "busy-leaves")
     words = F.size(F.filter("tokens", lambda token, place: (place >= LEADING) & (token != VARIABLE)))
     # Only these lines are split into tokens again.
     split = _masked(F.array_remove(F.split("content", r"\s+"), ""))
     tokens = lines.join(busy, "leaf").withColumn("tokens", split).select(
-        "doc", "line", "leaf", "least", F.size("tokens").alias("size"), words.alias("words"), F.posexplode("tokens").alias("place", "token")
+        "doc", "line", "leaf", F.size("tokens").alias("size"), words.alias("words"), F.posexplode("tokens").alias("place", "token")
     )
-    tokens = saved(tokens.select("doc", "line", "leaf", "least", "size", "words", "place", F.xxhash64("token").alias("token"), (F.col("token") == VARIABLE).alias("variable")), "line-tokens")
+    tokens = saved(tokens.select("doc", "line", "leaf", "size", "words", "place", F.xxhash64("token").alias("token"), (F.col("token") == VARIABLE).alias("variable")), "line-tokens")
     constant = (
         tokens.where(~F.col("variable"))
-        .groupBy("leaf", "place", "token").agg(F.count("*").alias("lines"), F.first("least").alias("least"))
-        .where("lines >= least").drop("least")
+        .groupBy("leaf", "place", "token").agg(F.count("*").alias("lines"))
+        .where(F.col("lines") >= least_documents)
     )
     templates = (
         tokens.join(constant, ["leaf", "place", "token"])
@@ -95,15 +92,14 @@ def recurring_lines(docs: DataFrame, least_documents: int = 10, least_constant:
             F.sum(F.xxhash64("place", "token").cast("decimal(38,0)")).alias("template"),
             (F.count("*") / F.first("size")).alias("constant"),
             (F.count_if(F.col("place") >= LEADING) >= F.first("words") * LEAST_EQUAL).alias("equal"),
-            F.first("least").alias("least"),
         )
         .where((F.col("constant") >= least_constant) & F.col("equal"))
     )
-    templates = saved(templates.select("doc", "line", "leaf", "least", "template"), "line-templates")
+    templates = saved(templates.select("doc", "line", "leaf", "template"), "line-templates")
     recurring = (
-        templates.groupBy("leaf", "template", "doc").agg(F.first("least").alias("least"))
-        .groupBy("leaf", "template").agg(F.count("*").alias("documents"), F.min("doc").alias("first_doc"), F.first("least").alias("least"))
-        .where("documents >= least").drop("least")
+        templates.groupBy("leaf", "template", "doc").agg(F.lit(1).alias("one"))
+        .groupBy("leaf", "template").agg(F.count("*").alias("documents"), F.min("doc").alias("first_doc"))
+        .where(F.col("documents") >= least_documents)
     )
     return templates.join(recurring, ["leaf", "template"]).select("doc", "line", "first_doc").unionByName(copies)
 

@@ -112,6 +112,13 @@ def test_equal_lines_recur_from_two_documents_on(spark):
     assert got == {1: rows[0][1], 2: "two", 3: rows[2][1]}
 
 
+def test_templates_recur_however_many_other_lines_begin_alike(spark):
+    rows = [(i, f"Page {i} of this small catalogue") for i in range(12)]
+    rows += [(i, f"Page {i} of x{i} y{i} z{i}") for i in range(100, 2100)]
+    got = line_templates.without_recurring_lines(spark.createDataFrame(rows, DOCS))
+    assert sorted(r.doc_id for r in got.where("n_dropped > 0").collect()) == list(range(1, 12))
+
+
 def test_texts_that_share_an_id_are_cut_one_by_one(spark):
     rows = [(i, "all rights are reserved") for i in range(12)]
     rows += [(i, text) for i in (None, 20) for text in (f"all rights are reserved\nmore of {i}", f"only in {i}\nall rights are reserved")]
