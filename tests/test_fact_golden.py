@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from nightledger.plans import models, staging
 from nightledger.schemas import FACT_COLUMNS
 
-from .conftest import d, golden_frames
+from .conftest import d, golden_frames, plan_text
 
 
 def build_fact(spark, **kw):
@@ -81,3 +83,19 @@ def test_repeated_calendar_row_survives_the_join(spark):
 
     fact = build_fact(spark, calendar=GOLDEN_CALENDAR + [GOLDEN_CALENDAR[0]])
     assert fact.count() == 7
+
+
+def test_listing_attributes_are_shuffled_once_per_listing_not_per_night(spark):
+    stg = staging.stage_all(golden_frames(spark))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        fact = models.listing_day_fact(
+            stg["stg_calendar"], stg["stg_listings"], stg["stg_generated_reviews"], stg["stg_amenities_changelog"]
+        )
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(fact))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(shuffled) > 3
+    wide = [columns for columns in shuffled if "listing_name" in columns]
+    assert len(wide) == 1 and "nightly_price" not in wide[0] and "avg_review_score" not in wide[0]
