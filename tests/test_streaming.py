@@ -97,6 +97,19 @@ def test_replay_resumes_after_a_stop(spark, tmp_path):
     assert a == b
 
 
+def test_replay_reads_the_events_once_for_all_deliveries(spark, tmp_path, monkeypatch):
+    from nightledger.plans import models, schedule
+
+    raw = golden_frames(spark)
+    updates = spark.createDataFrame([r for _, rs in DELIVERIES for r in rs], schemas.CALENDAR_UPDATES)
+    path = str(tmp_path / "fact")
+    schedule.rebuild(spark, path, raw)
+    sweeps, night_state = [], models.night_state
+    monkeypatch.setattr(models, "night_state", lambda *a, **kw: sweeps.append(1) or night_state(*a, **kw))
+    assert len(incremental.replay_deliveries(spark, path, path + ".progress", raw, updates)) == 3
+    assert len(sweeps) == 1
+
+
 def test_review_totals_and_current_amenities_streams(spark, tmp_path):
     raw = golden_frames(spark)
     src = write_sources(raw, str(tmp_path / "src"))
