@@ -64,15 +64,48 @@ def _plan(spark: SparkSession, fact_path: str, raw: dict, updates: DataFrame, ru
     _write_part(spark.createDataFrame([row], COUNTS), fact_path, "planned", run)
 
 
+def _name(run_at: dt.datetime) -> str:
+    return run_at.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+
+
+def scheduled_runs(
+    spark: SparkSession, fact_path: str, raw: dict[str, DataFrame], updates: DataFrame, times: list[dt.datetime]
+) -> None:
+    """The runs of several times, one after the other; those that have finished before do nothing.
+
+    The amenities and review means of all nights they take are computed once, for all of them.
+    """
+    finished = {r.run for r in _parts(spark, fact_path, "log", COUNTS).select("run").collect()}
+    due = [t for t in times if _name(t) not in finished]
+    if not due:
+        return
+    taken = taken_updates(spark, fact_path)
+    of_due = F.col("run").isin([_name(t) for t in due])  # taken by runs that were stopped
+    version = [*NIGHT, "loaded_at"]
+    arrived = updates.where(F.col("loaded_at") <= F.lit(max(due))).join(
+        taken.where(~of_due).select(*version), version, "left_anti"
+    )
+    nights = arrived.select(*updates.columns).unionByName(taken.where(of_due).drop("run"))
+    conditions = incremental.store_conditions(spark, fact_path, raw, nights)
+    for run_at in due:
+        scheduled_run(spark, fact_path, raw, updates, run_at, conditions)
+
+
 def scheduled_run(
-    spark: SparkSession, fact_path: str, raw: dict[str, DataFrame], updates: DataFrame, run_at: dt.datetime
+    spark: SparkSession,
+    fact_path: str,
+    raw: dict[str, DataFrame],
+    updates: DataFrame,
+    run_at: dt.datetime,
+    conditions: DataFrame | None = None,
 ) -> None:
     """One run at its scheduled time on a stored fact; does nothing if it has finished before.
 
     A delivery that arrives late is taken by the next run, but never replaces a newer
-    version of a night that an earlier run has merged.
+    version of a night that an earlier run has merged.  ``conditions`` are those of
+    ``incremental.store_conditions``, if they cover the nights it takes.
     """
-    run = run_at.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    run = _name(run_at)
     if not _parts(spark, fact_path, "log", COUNTS).where(F.col("run") == run).isEmpty():
         return
     tables.finish_merge(spark, fact_path)
@@ -86,7 +119,7 @@ def scheduled_run(
             F.max("loaded_at").alias("loaded_at")
         )
         due = own.join(newest, [*NIGHT, "loaded_at"], "left_semi").select(*updates.columns)
-        incremental.merge_deliveries(spark, fact_path, raw, due)
+        incremental.merge_deliveries(spark, fact_path, raw, due, conditions)
     stored_rows = tables.read_table(spark, fact_path).count()
     _write_part(planned.drop("run").withColumn("stored_rows", F.lit(stored_rows).cast("long")), fact_path, "log", run)
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from nightledger.operators import tables
-from nightledger.plans import incremental, schedule
+from nightledger.plans import incremental, models, schedule
 
 from .conftest import d, golden_frames, ts
 
@@ -64,3 +64,38 @@ def test_runs_take_each_delivery_once_and_can_be_repeated(spark, tmp_path, monke
     assert {r[24] for r in fact if r[0] == 1 and r[2] == d("2024-03-01")} == {3.0}
     schedule.rebuild(spark, path, raw)
     assert state(spark, path) == (log, fact)
+
+
+def test_a_series_of_runs_reads_the_events_once_and_equals_single_runs(spark, tmp_path, monkeypatch):
+    raw = golden_frames(spark, updates=FIRST + SECOND)
+    updates = raw.pop("calendar_updates")
+    single, series = str(tmp_path / "single"), str(tmp_path / "series")
+    schedule.rebuild(spark, single, raw)
+    schedule.rebuild(spark, series, raw)
+    for day in (1, 2, 3):
+        schedule.scheduled_run(spark, single, raw, updates, at(day))
+
+    sweeps, night_state = [], models.night_state
+    monkeypatch.setattr(models, "night_state", lambda *a, **kw: sweeps.append(1) or night_state(*a, **kw))
+    schedule.scheduled_runs(spark, series, raw, updates, [at(1), at(2), at(3)])
+    assert len(sweeps) == 1
+    assert state(spark, series) == state(spark, single)
+    schedule.scheduled_runs(spark, series, raw, updates, [at(1), at(2), at(3)])
+    assert len(sweeps) == 1
+
+
+def test_a_stopped_run_keeps_the_nights_it_has_taken(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "fact")
+    raw = golden_frames(spark, updates=FIRST)
+    updates = raw.pop("calendar_updates")
+    schedule.rebuild(spark, path, raw)
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "merge_deliveries", stopped)
+        with pytest.raises(RuntimeError):
+            schedule.scheduled_runs(spark, path, raw, updates, [at(1)])
+    schedule.scheduled_runs(spark, path, raw, updates.limit(0), [at(1)])  # the source no longer has them
+    assert state(spark, path)[0] == [(3, 1, 1, 7)]
