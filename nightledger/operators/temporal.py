@@ -14,10 +14,13 @@ most D + E' rows per key, where E' is the number of distinct event days:
 2. tag event rows 0 and spine rows 1 and union them;
 3. run one window per key ordered by (day, tag) from the first row to the
    current one, so same-day events come before the spine row (inclusive);
-4. keep the spine rows.
+4. keep one spine row of each day.
 
-Every key's window then holds at most one row per distinct day on either
-side, which is bounded by the length of the history, not by the data volume.
+The spine's other columns and the payload of the latest changes can travel
+through the same window, which saves the joins that would fetch them back.
+
+Every key's window then holds its spine rows and a few rows per distinct event
+day, however many events there are.
 """
 
 from __future__ import annotations
@@ -51,11 +54,16 @@ class ChangeEvents:
 
     The change day is the UTC date of ``at``; rows with a NULL instant never
     apply.  A NULL payload is a value (it resets the state), not a gap.
+
+    ``carry`` names change columns to attach to the spine rows, as
+    ``join_latest_payload`` does; ``ties`` says which changes of one day apply.
     """
 
     frame: DataFrame
     at: str
     payload: str
+    carry: tuple[str, ...] = ()
+    ties: str = "all"
 
 
 def _keys_present(by: list[str]) -> Column:
@@ -82,21 +90,23 @@ def sweep(
     values: ValueEvents | None = None,
     changes: ChangeEvents | None = None,
     spine_keys_only: bool = False,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """One row per distinct (by, day) of the spine with the state as of that day.
 
-    The spine may hold repeated rows: the grouping in step 1 removes them,
-    so callers need no separate ``distinct`` (which would cost a shuffle).
+    The spine may hold repeated rows: step 4 removes them, so callers need no
+    separate ``distinct`` (which would cost a shuffle).
 
     Output columns: ``by``, ``day``, then
 
     * with ``values``: ``value_count`` (events on or before the day) and
       ``value_mean`` (their mean, NULL when there are none);
     * with ``changes``: ``last_change_date`` (the latest change day on or
-      before the day, NULL when there is none).
+      before the day, NULL when there is none) and the columns the changes carry.
+      Several change rows in force repeat the row.
 
-    All aggregation buffers are fixed-width, so both the pre-aggregation and
-    the window stay on Spark's hash-based, code-generated paths.
+    ``keep`` names further spine columns to keep.  Every spine row is then
+    returned, repeated ones too, with these columns after ``day``.
 
     ``spine_keys_only`` drops, after the pre-aggregation, the event rows of
     keys that have no spine row.  Use it when the spine covers few keys (a
@@ -105,15 +115,13 @@ def sweep(
     only for the spine's keys.
     """
     keys = [F.col(b) for b in by]
-    parts = [spine.select(*keys, F.col(day).alias("_day"), F.lit(_SPINE).alias("_tag"))]
+    nights = spine.select(*keys, F.col(day).alias("_day"), F.lit(_SPINE).alias("_tag"), *(keep or []))
+    parts: list[DataFrame] = []
     aggs: list[Column] = []
     running: list[Column] = []
     names: list[str] = []
-    w = (
-        Window.partitionBy(*by)
-        .orderBy("_day", "_tag")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_order = Window.partitionBy(*by).orderBy("_day", "_tag")
+    w = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if values is not None:
         v = values.frame
         parts.append(
@@ -126,7 +134,7 @@ def sweep(
         )
         aggs += [F.sum("_v").alias("_v_sum"), F.count("_v").alias("_v_cnt")]
         running += [
-            F.sum("_v_cnt").over(w).alias("value_count"),
+            F.coalesce(F.sum("_v_cnt").over(w), F.lit(0)).alias("value_count"),
             F.try_divide(F.sum("_v_sum").over(w), F.sum("_v_cnt").over(w)).alias("value_mean"),
         ]
         names += ["value_count", "value_mean"]
@@ -145,16 +153,31 @@ def sweep(
         names.append("last_change_date")
     if not aggs:
         raise ValueError("sweep needs value events, change events or both")
-    points = reduce(
+    events = reduce(
         lambda a, b: a.unionByName(b, allowMissingColumns=True), parts
     ).groupBy(*by, "_day", "_tag").agg(*aggs)
+    points = events.unionByName(nights, allowMissingColumns=True)
+    if changes is not None and changes.carry:
+        # A day's change rows travel as one array, which holds until the next change day.
+        carried = list(changes.carry)
+        in_force = _rows_in_force(changes.frame, by, changes.at, changes.payload, changes.ties, carried).groupBy(
+            *by, F.col("last_change_date").alias("_day")
+        ).agg(F.collect_list(F.struct(*carried)).alias("_changes"))
+        points = points.unionByName(in_force.withColumn("_tag", F.lit(_EVENT)), allowMissingColumns=True)
+        running.append(F.last("_changes", ignorenulls=True).over(w).alias("_changes"))
     if spine_keys_only:
-        spine_keys = points.where(F.col("_tag") == _SPINE).select(*by).distinct()
-        points = points.join(spine_keys, on=by, how="left_semi")
-    return (
-        points.select(*by, "_day", "_tag", *running)
-        .where(F.col("_tag") == _SPINE)
-        .select(*by, F.col("_day").alias(day), *names)
+        points = points.join(spine.select(*by).distinct(), on=by, how="left_semi")
+    if keep is None:
+        before = F.lag(F.struct("_day", "_tag")).over(in_order)
+        running.append(before.eqNullSafe(F.struct("_day", "_tag")).alias("_repeated"))
+    states = points.select(*by, "_day", "_tag", *(keep or []), *running).where(F.col("_tag") == _SPINE)
+    if keep is None:
+        states = states.where(~F.col("_repeated"))
+    out = [*by, F.col("_day").alias(day), *(keep or []), *names]
+    if changes is None or not changes.carry:
+        return states.select(*out)
+    return states.select(*out, F.explode_outer("_changes").alias("_change")).select(
+        *by, day, *(keep or []), *names, *[F.col(f"_change.{c}").alias(c) for c in changes.carry]
     )
 
 
@@ -191,6 +214,25 @@ def change_days(changes: DataFrame, by: list[str], change_at: str) -> DataFrame:
     )
 
 
+def _rows_in_force(
+    changes: DataFrame, by: list[str], change_at: str, payload: str, ties: str, carry: list[str]
+) -> DataFrame:
+    """The change rows that apply from each change day (``last_change_date``) on."""
+    dated = change_days(changes, by, change_at).where(_keys_present(by))
+    if ties == "all":
+        return dated.select(*by, F.col("change_date").alias("last_change_date"), change_at, *carry)
+    if ties != "latest":
+        raise ValueError("ties must be 'all' or 'latest'")
+    rest = [c for c in carry if c != payload]
+    best = F.max(F.struct(F.col(change_at).alias("_a"), F.col(payload).alias("_p"), *[F.col(c) for c in rest]))
+    return (
+        dated.groupBy(*by, F.col("change_date").alias("last_change_date"))
+        .agg(best.alias("_m"))
+        .select(*by, "last_change_date", F.col("_m._a").alias(change_at),
+                *[F.col("_m._p" if c == payload else f"_m.{c}").alias(c) for c in carry])
+    )
+
+
 def join_latest_payload(
     days: DataFrame,
     changes: DataFrame,
@@ -213,21 +255,7 @@ def join_latest_payload(
     Columns derived from the payload are best computed on the change rows
     and carried, since there are far fewer change rows than spine rows.
     """
-    carry = list(carry) if carry is not None else [payload]
-    dated = change_days(changes, by, change_at).where(_keys_present(by))
-    if ties == "all":
-        right = dated.select(*by, F.col("change_date").alias("last_change_date"), change_at, *carry)
-    elif ties == "latest":
-        rest = [c for c in carry if c != payload]
-        best = F.max(F.struct(F.col(change_at).alias("_a"), F.col(payload).alias("_p"), *[F.col(c) for c in rest]))
-        right = (
-            dated.groupBy(*by, F.col("change_date").alias("last_change_date"))
-            .agg(best.alias("_m"))
-            .select(*by, "last_change_date", F.col("_m._a").alias(change_at),
-                    *[F.col("_m._p" if c == payload else f"_m.{c}").alias(c) for c in carry])
-        )
-    else:
-        raise ValueError("ties must be 'all' or 'latest'")
+    right = _rows_in_force(changes, by, change_at, payload, ties, list(carry) if carry is not None else [payload])
     # One left join: its right side for a key is one listing's change rows of
     # one day, and adaptive execution can split a large left-side partition.
     return days.join(right, on=[*by, "last_change_date"], how="left")

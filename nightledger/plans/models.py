@@ -10,10 +10,11 @@ date and the latest amenity change day, computed by a single sweep
   change days (one shuffle instead of three);
 * one window per listing, bounded by the listing's distinct days.
 
-From the state, amenity payloads are fetched back by (listing, change day),
-and the calendar rows meet the per-night rows once, on (listing_id, date).
-Listing attributes are parsed on the listings side and joined last: they are
-most of a row's width, so all shuffles before them stay narrow.
+For the daily models, amenity payloads are fetched back by (listing, change
+day).  The enriched calendar sends its nights and the amenity flags through the
+sweep instead, so they are shuffled once, by listing.  Listing attributes are
+parsed on the listings side and joined last: they are most of a row's width,
+and by then the nights already lie partitioned by listing.
 """
 
 from __future__ import annotations
@@ -65,7 +66,8 @@ def listing_features(stg_listings: DataFrame, extra_columns: list[str] | None =
 
 
 def night_state(
-    stg_calendar: DataFrame, stg_reviews: DataFrame | None, stg_changes: DataFrame, few_listings: bool = False
+    stg_calendar: DataFrame, stg_reviews: DataFrame | None, stg_changes: DataFrame, few_listings: bool = False,
+    keep: list[str] | None = None, ties: str = "all",
 ) -> DataFrame:
     """One row per distinct calendar night: ``listing_id``, ``date``,
     ``review_count``, ``avg_review_score`` (mean of all the listing's scored,
@@ -75,17 +77,24 @@ def night_state(
     (a rebuild of delivered nights), so events of other listings are dropped
     right after their pre-aggregation.  Without reviews the mean is NULL, for callers that
     do not use it: the reviews are the largest source.
+
+    ``keep`` names further calendar columns to keep.  There is then a row for every calendar
+    row and amenity row in force, with the amenity flags; ``ties`` says which changes of one
+    day apply.
     """
-    spine = stg_calendar.select(*NIGHT)
-    if stg_reviews is None:
-        days = temporal.latest_change_day(spine, stg_changes, ["listing_id"], "date", "change_at")
-        return days.withColumn("avg_review_score", F.lit(None).cast("double"))
-    return temporal.sweep(
-        spine, ["listing_id"], "date",
-        values=temporal.ValueEvents(stg_reviews, "review_date", "review_score"),
-        changes=temporal.ChangeEvents(stg_changes, "change_at", "amenities_json"),
-        spine_keys_only=few_listings,
-    ).withColumnsRenamed({"value_count": "review_count", "value_mean": "avg_review_score"})
+    changes = temporal.ChangeEvents(stg_changes, "change_at", "amenities_json")
+    if keep is not None:
+        changes = temporal.ChangeEvents(
+            changes_with_flags(stg_changes), "change_at", "amenities_json", tuple(AMENITY_FLAG_NAMES), ties
+        )
+    reviews = temporal.ValueEvents(stg_reviews, "review_date", "review_score") if stg_reviews is not None else None
+    state = temporal.sweep(
+        stg_calendar, ["listing_id"], "date", values=reviews, changes=changes,
+        spine_keys_only=few_listings and reviews is not None, keep=keep,
+    )
+    if reviews is None:
+        return state.withColumn("avg_review_score", F.lit(None).cast("double"))
+    return state.withColumnsRenamed({"value_count": "review_count", "value_mean": "avg_review_score"})
 
 
 def changes_with_flags(stg_changes: DataFrame) -> DataFrame:
@@ -157,6 +166,10 @@ def enriched_from_conditions(
     """
     extra = [c for c in (extra_listing_columns or []) if c not in ENRICHED_COLUMNS]
     nights = stg_calendar.join(conditions, on=NIGHT, how="inner")
+    return _with_listings(nights, stg_listings, extra)
+
+
+def _with_listings(nights: DataFrame, stg_listings: DataFrame, extra: list[str]) -> DataFrame:
     # A merge join sorts the nights by listing, which a broadcast of the listings would not.
     features = listing_features(stg_listings, extra).hint("merge")
     return nights.join(features, on="listing_id", how="inner").select(*ENRICHED_COLUMNS, *extra)
@@ -191,8 +204,11 @@ def listing_calendar_enriched(
     nights of unlisted ids vanish and a repeated listing repeats the night),
     per amenity row in force that night.
     """
-    state = night_state(stg_calendar, stg_reviews, stg_changes, few_listings)
-    return enriched_from_state(stg_calendar, state, stg_listings, stg_changes, ties, extra_listing_columns)
+    extra = [c for c in (extra_listing_columns or []) if c not in ENRICHED_COLUMNS]
+    values = [c for c in stg_calendar.columns if c not in NIGHT]
+    # The calendar's columns and the flags travel through the sweep, partitioned by listing as the last join needs.
+    nights = night_state(stg_calendar.where("date IS NOT NULL"), stg_reviews, stg_changes, few_listings, values, ties)
+    return _with_listings(nights, stg_listings, extra)
 
 
 def fact_from_enriched(enriched: DataFrame) -> DataFrame:

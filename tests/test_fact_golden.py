@@ -99,3 +99,13 @@ def test_listing_attributes_are_shuffled_once_per_listing_not_per_night(spark):
     assert len(shuffled) > 3
     wide = [columns for columns in shuffled if "listing_name" in columns]
     assert len(wide) == 1 and "nightly_price" not in wide[0] and "avg_review_score" not in wide[0]
+
+
+def test_nights_are_shuffled_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(build_fact(spark)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len([columns for columns in shuffled if "nightly_price" in columns]) == 1
