@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import re
 import shutil
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from nightledger import schemas
 from nightledger.operators import quality, tables
 from nightledger.plans import incremental, models, staging
 
-from .conftest import GOLDEN_CALENDAR, d, golden_frames
+from .conftest import GOLDEN_CALENDAR, d, golden_frames, plan_text
 
 KEYS = schemas.FACT_KEYS
 
@@ -202,3 +203,29 @@ def test_drift_allows_for_rounding(spark):
     assert incremental.drift(rows(100.0), rows(100.00000000000001), KEYS).count() == 0
     assert incremental.drift(rows(100.0), rows(100.1), KEYS).count() == 1
     assert incremental.drift(rows(None), rows(100.0), KEYS).count() == 1
+
+
+def test_a_merge_shuffles_stored_rows_once(spark, tmp_path):
+    path = _stored(spark, str(tmp_path / "fact"))
+    rows = spark.read.parquet(path)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with updates too large to broadcast
+    try:
+        merged = tables._replace_matched(rows, rows, KEYS, ["_month"], ["_month", *KEYS])
+        steps = re.findall(r"^\(\d+\) (\w+)", plan_text(merged), re.MULTILINE)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert steps.count("Exchange") == 1 and not [s for s in steps if "Join" in s]
+    assert _rows(merged) == _rows(rows)
+
+
+def test_null_keys_match_nothing_in_a_merge(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    schema = "listing_id long, date date, v int"
+    day = d("2024-05-01")
+    tables.write_table(
+        spark.createDataFrame([(1, day, 1), (None, day, 2), (1, None, 3)], schema), path, KEYS, partition_of="date"
+    )
+    rows = spark.createDataFrame([(1, day, 4), (1, day, 5), (None, day, 6)], schema)
+    tables.upsert(spark, path, rows, KEYS, partition_of="date", cluster_by=KEYS)
+    assert sorted(r.v for r in tables.read_table(spark, path).collect()) == [2, 3, 4, 5, 6]
