@@ -229,3 +229,9 @@ def test_null_keys_match_nothing_in_a_merge(spark, tmp_path):
     rows = spark.createDataFrame([(1, day, 4), (1, day, 5), (None, day, 6)], schema)
     tables.upsert(spark, path, rows, KEYS, partition_of="date", cluster_by=KEYS)
     assert sorted(r.v for r in tables.read_table(spark, path).collect()) == [2, 3, 4, 5, 6]
+
+
+def test_drift_moves_the_rows_of_a_listing_together(spark):
+    rows = spark.createDataFrame([(1, d("2024-05-01"), 1.0)], "listing_id long, date date, price double")
+    moved = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_text(incremental.drift(rows, rows, KEYS)))
+    assert len(moved) == 1 and moved[0].startswith("listing_id#") and "date" not in moved[0]
