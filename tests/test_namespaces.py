@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from nightledger import jobs
 from nightledger.plans import namespaces
 
-from .conftest import golden_frames, write_sources
+from .conftest import golden_frames, plan_text, write_sources
 from .sql_compare import normalized
 
 BUILT = {
@@ -51,3 +52,14 @@ def test_views_show_the_sources_as_they_are_when_read(spark, tmp_path):
     before = spark.newSession().table("staging.stg_calendar").count()
     golden_frames(spark)["listing_calendar"].limit(1).write.mode("append").parquet(f"{folder}/listing_calendar.parquet")
     assert spark.newSession().table("staging.stg_calendar").count() == before + 1
+
+
+def test_listing_attributes_do_not_travel_with_the_nights_by_day(spark, published):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(spark.table("intermediate.int_listing_calendar_enriched"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_day = [step for step in plan.split("\n\n") if re.search(r"hashpartitioning\(listing_id#\w+, date#", step)]
+    assert by_day and not any("host_name" in step for step in by_day)
