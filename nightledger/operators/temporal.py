@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.conversions import utc_date
+from nightledger.operators import tasks
 
 _EVENT, _SPINE = 0, 1
 
@@ -128,7 +129,6 @@ def sweep(
             v.where(_keys_present(by) & F.col(values.day).isNotNull() & F.col(values.value).isNotNull()).select(
                 *keys,
                 F.col(values.day).alias("_day"),
-                F.lit(_EVENT).alias("_tag"),
                 F.col(values.value).alias("_v"),
             )
         )
@@ -144,7 +144,6 @@ def sweep(
             c.where(_keys_present(by) & F.col(changes.at).isNotNull()).select(
                 *keys,
                 utc_date(changes.at).alias("_day"),
-                F.lit(_EVENT).alias("_tag"),
                 utc_date(changes.at).alias("_chg_day"),
             )
         )
@@ -155,7 +154,7 @@ def sweep(
         raise ValueError("sweep needs value events, change events or both")
     events = reduce(
         lambda a, b: a.unionByName(b, allowMissingColumns=True), parts
-    ).groupBy(*by, "_day", "_tag").agg(*aggs)
+    ).groupBy(*by, "_day").agg(*aggs).withColumn("_tag", F.lit(_EVENT))
     points = events.unionByName(nights, allowMissingColumns=True)
     if changes is not None and changes.carry:
         # A day's change rows travel as one array, which holds until the next change day.
@@ -165,8 +164,11 @@ def sweep(
         ).agg(F.collect_list(F.struct(*carried)).alias("_changes"))
         points = points.unionByName(in_force.withColumn("_tag", F.lit(_EVENT)), allowMissingColumns=True)
         running.append(F.last("_changes", ignorenulls=True).over(w).alias("_changes"))
+    rows = spine.count() + sum(e.frame.count() for e in (values, changes) if e is not None)
+    points = tasks.by_key(points, rows, by)
     if spine_keys_only:
-        points = points.join(spine.select(*by).distinct(), on=by, how="left_semi")
+        # Placed like the points, so that neither side of the join is shuffled again.
+        points = points.join(tasks.by_key(spine.select(*by), rows, by).distinct(), on=by, how="left_semi")
     if keep is None:
         before = F.lag(F.struct("_day", "_tag")).over(in_order)
         running.append(before.eqNullSafe(F.struct("_day", "_tag")).alias("_repeated"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from nightledger.operators import temporal
+from nightledger.operators import tasks, temporal
 
 from .conftest import d, plan_text, ts
 
@@ -148,3 +149,18 @@ def test_spine_keys_only_gives_the_same_state(spark):
     full = sorted(map(tuple, temporal.sweep(spine, ["listing_id"], "date", **kw).collect()))
     narrow = sorted(map(tuple, temporal.sweep(spine, ["listing_id"], "date", spine_keys_only=True, **kw).collect()))
     assert full == narrow == [(1, d("2024-01-05"), 1, 4.0, None), (3, d("2024-01-09"), 1, 1.0, d("2024-01-08"))]
+
+
+@pytest.mark.parametrize("few_keys", [False, True])
+def test_a_large_sweep_is_divided_by_rows(spark, monkeypatch, few_keys):
+    nights = spark.range(40).selectExpr("id % 20 AS k", "date_add(DATE'2024-01-01', int(id)) AS day")
+    scores = spark.range(60).selectExpr("id % 30 AS k", "date_add(DATE'2023-12-20', int(id)) AS day", "id AS v")
+
+    def swept():
+        return temporal.sweep(nights, ["k"], "day", temporal.ValueEvents(scores, "day", "v"), spine_keys_only=few_keys)
+
+    merged = swept()
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    divided = swept()
+    assert sorted(divided.collect()) == sorted(merged.collect())
+    assert divided.rdd.getNumPartitions() == 10
