@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightledger import schemas
-from nightledger.operators import quality, tables
+from nightledger.operators import quality, tables, tasks
 from nightledger.plans import incremental, models, staging
 
 from .conftest import GOLDEN_CALENDAR, d, golden_frames, plan_text
@@ -235,3 +235,14 @@ def test_drift_moves_the_rows_of_a_listing_together(spark):
     rows = spark.createDataFrame([(1, d("2024-05-01"), 1.0)], "listing_id long, date date, price double")
     moved = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_text(incremental.drift(rows, rows, KEYS)))
     assert len(moved) == 1 and moved[0].startswith("listing_id#") and "date" not in moved[0]
+
+
+def test_a_large_table_is_sorted_in_tasks_of_bounded_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 100)
+    path = str(tmp_path / "t")
+    tables.write_table(spark.range(1000).selectExpr("id AS k", "'same' AS v"), path, cluster_by=["k"])
+    per_file = [r["count"] for r in spark.read.parquet(path).groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_file) == 1000 and max(per_file) <= 200
+    tables.upsert(spark, path, spark.range(500, 1500).selectExpr("id AS k", "'new' AS v"), ["k"], cluster_by=["k"])
+    per_file = [r["count"] for r in spark.read.parquet(path).groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_file) == 1500 and max(per_file) <= 200
